@@ -117,7 +117,7 @@ def load_providers(lake: Lakehouse, json_path: str) -> DataFrame:
     The table is re-registered over the folder on every run, so a rerun's
     readers always see the refreshed rows.
     """
-    df = scan_json_multiline(lake.spark, json_path)
+    df = providers_as_loaded(scan_json_multiline(lake.spark, json_path))
     return lake.overwrite(df, "bronze", "providers")
 
 

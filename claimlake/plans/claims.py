@@ -19,7 +19,7 @@ from claimlake.functions.cleansing import trim_spaces
 from claimlake.operators.dedup import asc, desc, keep_first
 from claimlake.plans import bronze
 from claimlake.plans.bronze import BATCH_CLAIM_COLUMNS
-from claimlake.sources.catalog import Lakehouse, ensure_checkpoint_dir
+from claimlake.sources.catalog import Lakehouse, ensure_checkpoint_dir, overwrite_partitions
 
 BUCKET = "claim_bucket"
 
@@ -72,12 +72,7 @@ def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int = 64, name: str
     ).select(*current.columns)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(lake.table("silver", name), overwrite=True)
-    )
-    spark.catalog.refreshTable(lake.table("silver", name))
+    overwrite_partitions(merged, lake.table("silver", name))
     return lake.read("silver", name)
 
 

@@ -45,6 +45,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Overwrite only the partitions of ``table`` that ``df`` has rows for (by column position).
+
+    Dynamic partition overwrite is a session setting for catalog inserts, so
+    it is switched on for this write only and restored afterwards.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    spark.catalog.refreshTable(table)
+
+
 def _typed_null(dtype) -> F.Column:
     return F.lit(None).cast(dtype)
 
@@ -166,6 +183,50 @@ class Lakehouse:
             self._save(df, layer, name, "errorifexists")
         return self.read(layer, name)
 
+    def upsert(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        keys: list[str],
+        buckets: int = 16,
+        combine=None,
+    ) -> DataFrame:
+        """Insert or replace rows by ``keys``; only the hash buckets ``df`` touches are rewritten.
+
+        The table is partitioned by a hash bucket of the keys. By default an
+        incoming row replaces the stored row with the same keys; ``combine``
+        (a function of the stacked old and new rows) can merge them instead.
+        The merged buckets are checkpointed before they overwrite the
+        partitions they were read from. Re-applying the same rows is a no-op,
+        so a replayed micro-batch does no harm.
+        """
+        bucket = "__bucket"
+        key_hash = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+        incoming = df.withColumn(bucket, key_hash)
+        if not self.exists(layer, name):
+            first = combine(incoming) if combine else incoming
+            self._save(first, layer, name, "overwrite", [bucket])
+            return self.read(layer, name).drop(bucket)
+        full = self.table(layer, name)
+        current = self.read(layer, name)
+        touched = incoming.select(bucket).distinct()
+        # ``touched`` has at most ``buckets`` rows: a bounded broadcast.
+        affected = current.join(F.broadcast(touched), bucket, "left_semi")
+        if combine:
+            merged = combine(affected.unionByName(incoming.select(*current.columns)))
+        else:
+            cond = None
+            for k in keys:
+                c = F.col(k).eqNullSafe(F.col(f"__new_{k}"))
+                cond = c if cond is None else cond & c
+            new_keys = incoming.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+            merged = affected.join(new_keys, cond, "left_anti").unionByName(incoming.select(*current.columns))
+        ensure_checkpoint_dir(self.spark)
+        merged = merged.select(*current.columns).checkpoint(eager=True)
+        overwrite_partitions(merged, full)
+        return self.read(layer, name).drop(bucket)
+
     # -- teardown -------------------------------------------------------
     def drop_tables(self, names: Iterable[str]) -> None:
         """Drop fully qualified tables, ignoring missing ones."""
