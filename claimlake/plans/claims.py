@@ -24,24 +24,35 @@ from claimlake.sources.catalog import Lakehouse, ensure_checkpoint_dir, overwrit
 BUCKET = "claim_bucket"
 
 
-def latest_order() -> list:
+TIE_BREAKERS = ["MemberID", "ProviderID", "ClaimDate", "ServiceDate", "ICD10Codes", "CPTCodes",
+                "SubmissionChannel", "Notes"]
+
+
+def latest_order(columns: list[str] | None = None) -> list:
     """Latest IngestTimeStamp first (NULL oldest), then Status, Amount and the other columns."""
-    return [
-        desc("IngestTimeStamp"), asc("Status"), asc("Amount"), asc("MemberID"), asc("ProviderID"),
-        asc("ClaimDate"), asc("ServiceDate"), asc("ICD10Codes"), asc("CPTCodes"),
-        asc("SubmissionChannel"), asc("Notes"),
-    ]
+    kept = [c for c in TIE_BREAKERS if columns is None or c in columns]
+    return [desc("IngestTimeStamp"), asc("Status"), asc("Amount"), *[asc(c) for c in kept]]
+
 
+def latest_claims(claims: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
+    """One row per trimmed ClaimID: its latest version; other values as loaded.
 
-def latest_claims(claims: DataFrame) -> DataFrame:
-    """One row per trimmed ClaimID: its latest version; other values as loaded."""
-    keyed = claims.select(*BATCH_CLAIM_COLUMNS).withColumn("ClaimID", trim_spaces("ClaimID"))
-    return keep_first(keyed, ["ClaimID"], latest_order())
+    Columns in ``drop`` are left out of the result and of the tie-break:
+    versions that tie on every kept column carry the same kept values, so
+    the result is unchanged while a long text column such as Notes is never
+    shuffled or sorted.
+    """
+    columns = [c for c in BATCH_CLAIM_COLUMNS if c not in drop]
+    keyed = claims.select(*columns).withColumn("ClaimID", trim_spaces("ClaimID"))
+    return keep_first(keyed, ["ClaimID"], latest_order(columns))
 
 
 def report_claims(claims: DataFrame) -> DataFrame:
-    """Latest claims with MemberID and ProviderID trimmed (case kept): the input of the reports."""
-    return latest_claims(claims).withColumns(
+    """Latest claims with MemberID and ProviderID trimmed (case kept): the input of the reports.
+
+    Notes is not used by any report, so it is dropped before the dedup.
+    """
+    return latest_claims(claims, drop=("Notes",)).withColumns(
         {"MemberID": trim_spaces("MemberID"), "ProviderID": trim_spaces("ProviderID")}
     )
 

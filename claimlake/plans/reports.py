@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cleansing import claim_month, strict_date, trim_spaces, utc_date
 from claimlake.operators.dedup import asc, desc, keep_first
+from claimlake.operators.ordered import lag_in_order
 from claimlake.operators.stats import nearest_rank_quantiles
 from claimlake.plans import gold, silver
 from claimlake.plans.claims import REPORT_CLAIMS_SQL as _RC
@@ -77,12 +78,19 @@ def provider_monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataF
 
 # ------------------------------------------------------- member timelines
 def claim_gaps(claims: DataFrame) -> DataFrame:
-    c = claims.filter(F.col("MemberID").isNotNull() & F.col("ClaimDate").isNotNull())
-    w = Window.partitionBy("MemberID").orderBy("ClaimDate", "ClaimID")
-    return c.select(
+    """Per claim, the member's previous claim (by date, then id) and the days since it.
+
+    Uses :func:`lag_in_order`, which spreads a member with very many claims
+    over several tasks instead of one window partition.
+    """
+    c = claims.filter(F.col("MemberID").isNotNull() & F.col("ClaimDate").isNotNull()).select(
+        "ClaimID", "MemberID", "ClaimDate"
+    )
+    lagged = lag_in_order(c, ["MemberID"], ["ClaimDate", "ClaimID"], ["ClaimID", "ClaimDate"])
+    return lagged.select(
         "ClaimID", "MemberID", "ClaimDate",
-        F.lag("ClaimID").over(w).alias("prev_claim_id"),
-        F.datediff("ClaimDate", F.lag("ClaimDate").over(w)).alias("days_since_prev"),
+        F.col("prev_ClaimID").alias("prev_claim_id"),
+        F.datediff("ClaimDate", "prev_ClaimDate").alias("days_since_prev"),
     )
 
 

@@ -29,5 +29,16 @@ def raw_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir``; only the columns a plan uses are scanned."""
-    return spark.read.parquet(raw_path(data_dir, name))
+    """Read one raw table from ``data_dir``; only the columns a plan uses are scanned.
+
+    A table stored as a few large row groups gives fewer scan splits than the
+    cluster has cores, and every step before the first shuffle (parsing,
+    trimming, exploding) would then run in those few tasks. Such a scan is
+    spread round-robin over the default parallelism first; a table with
+    enough splits is read as is, with no extra shuffle.
+    """
+    df = spark.read.parquet(raw_path(data_dir, name))
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
