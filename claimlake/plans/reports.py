@@ -528,6 +528,65 @@ def same_day_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("ClaimID", "ICD10Codes", "MemberID", "ClaimDate", "SameDayLines")
 
 
+def repeat_procedures(claims: DataFrame, max_days: int = 7) -> DataFrame:
+    """Pairs of distinct claims of one member billing the same procedure within ``max_days``.
+
+    Each claim's distinct trimmed procedure tokens are exploded; dates are cut
+    into buckets of ``max_days + 1`` days and each claim is matched against
+    its own and the neighbouring buckets, so the join is an equi-join on
+    (member, procedure, bucket) and only nearby claims are ever paired.
+    """
+    width = max_days + 1
+    c = claims.filter(F.col("MemberID").isNotNull() & F.col("ClaimDate").isNotNull()).select(
+        "ClaimID", "MemberID", "ProviderID", "ClaimDate", F.explode(_tokens("CPTCodes")).alias("CPTCode")
+    ).withColumn("bucket", F.floor(F.unix_date("ClaimDate") / width))
+    a = c.select(F.col("ClaimID").alias("claim_a"), "MemberID", "CPTCode", "bucket",
+                 F.col("ClaimDate").alias("date_a"), F.col("ProviderID").alias("provider_a"))
+    b = c.select(
+        F.col("ClaimID").alias("claim_b"), "MemberID", "CPTCode",
+        F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
+        F.col("ClaimDate").alias("date_b"), F.col("ProviderID").alias("provider_b"),
+    )
+    days = F.abs(F.datediff("date_a", "date_b"))
+    return (
+        a.join(b, ["MemberID", "CPTCode", "bucket"])
+        .filter((F.col("claim_a") < F.col("claim_b")) & (days <= max_days))
+        .select(
+            "claim_a", "claim_b", "MemberID", "CPTCode", days.cast("int").alias("days_apart"),
+            F.coalesce(F.col("provider_a") == F.col("provider_b"), F.lit(False)).alias("same_provider"),
+        )
+    )
+
+
+def repeat_procedure_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims repeating a procedure for the same member within seven days (duplicate billing)."""
+    return repeat_procedures(report_claims_from_raw(spark, data_dir))
+
+
+DENIED = ("denied", "rejected")
+
+
+def denial_trend(claims: DataFrame) -> DataFrame:
+    """Per provider and month: claims, denied or rejected share, and change from the previous month."""
+    s = F.lower(trim_spaces("Status"))
+    monthly = (
+        claims.filter(F.col("ProviderID").isNotNull() & F.col("ClaimDate").isNotNull())
+        .groupBy("ProviderID", F.trunc("ClaimDate", "month").alias("m"))
+        .agg(F.count(F.lit(1)).alias("n_claims"), F.count_if(s.isin(*DENIED)).alias("n_denied"))
+        .withColumn("denial_rate", F.col("n_denied") / F.col("n_claims"))
+    )
+    prev = monthly.select("ProviderID", F.add_months("m", 1).alias("m"), F.col("denial_rate").alias("prev_rate"))
+    return monthly.join(prev, ["ProviderID", "m"], "left").select(
+        "ProviderID", claim_month("m").alias("ClaimMonth"), "n_claims", "n_denied", "denial_rate",
+        "prev_rate", (F.col("denial_rate") - F.col("prev_rate")).alias("rate_change"),
+    )
+
+
+def provider_denial_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and month: share of denied or rejected claims and its change month over month."""
+    return denial_trend(report_claims_from_raw(spark, data_dir))
+
+
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each report holds.
 _LINES_TRIMMED = f"(SELECT * FROM ({silver.CLAIM_LINES_TRIMMED_TOKENS_SQL}) WHERE ICD10Codes <> '')"
@@ -757,3 +816,24 @@ SELECT ClaimID, ICD10Codes, MemberID, ClaimDate,
        CAST(count(*) OVER (PARTITION BY MemberID, ClaimDate) AS BIGINT) AS SameDayLines
 FROM ({silver.CLAIM_LINES_SQL})
 """
+
+
+REPEAT_PROCEDURE_CLAIMS_SQL = f"""
+WITH c AS (SELECT ClaimID, MemberID, ProviderID, ClaimDate, unnest({_tok_sql('CPTCodes')}) AS CPTCode
+           FROM ({_RC}) WHERE MemberID IS NOT NULL AND ClaimDate IS NOT NULL)
+SELECT a.ClaimID AS claim_a, b.ClaimID AS claim_b, a.MemberID, a.CPTCode,
+       CAST(abs(a.ClaimDate - b.ClaimDate) AS INTEGER) AS days_apart,
+       coalesce(a.ProviderID = b.ProviderID, false) AS same_provider
+FROM c a JOIN c b ON a.MemberID = b.MemberID AND a.CPTCode = b.CPTCode AND a.ClaimID < b.ClaimID
+  AND abs(a.ClaimDate - b.ClaimDate) <= 7
+"""
+
+PROVIDER_DENIAL_RATE_TREND_SQL = f"""
+WITH m AS (SELECT ProviderID, date_trunc('month', ClaimDate) AS m, count(*) AS n_claims,
+                  count(*) FILTER (WHERE lower(trim(Status, ' ')) IN ('denied', 'rejected')) AS n_denied
+           FROM ({_RC}) WHERE ProviderID IS NOT NULL AND ClaimDate IS NOT NULL GROUP BY ALL)
+SELECT a.ProviderID, strftime(a.m, '%Y-%m') AS ClaimMonth, CAST(a.n_claims AS BIGINT) AS n_claims,
+       CAST(a.n_denied AS BIGINT) AS n_denied, a.n_denied / a.n_claims AS denial_rate,
+       b.n_denied / b.n_claims AS prev_rate, a.n_denied / a.n_claims - b.n_denied / b.n_claims AS rate_change
+FROM m a LEFT JOIN m b ON a.ProviderID = b.ProviderID AND b.m = a.m - INTERVAL 1 MONTH
+"""

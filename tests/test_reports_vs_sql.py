@@ -45,6 +45,8 @@ CASES = {
     "top_providers_by_revenue": (reports.top_providers_by_revenue, reports.TOP_PROVIDERS_BY_REVENUE_SQL),
     "provider_audit_outcomes": (reports.provider_audit_outcomes, reports.PROVIDER_AUDIT_OUTCOMES_SQL),
     "same_day_claim_counts": (reports.same_day_claim_counts, reports.SAME_DAY_CLAIM_COUNTS_SQL),
+    "repeat_procedure_claims": (reports.repeat_procedure_claims, reports.REPEAT_PROCEDURE_CLAIMS_SQL),
+    "provider_denial_rate_trend": (reports.provider_denial_rate_trend, reports.PROVIDER_DENIAL_RATE_TREND_SQL),
 }
 
 
