@@ -6,9 +6,11 @@ the join and aggregation strategy.
 """
 
 from claimlake.operators.columns import (
+    fill_defaults,
     filter_any_present,
     filter_non_empty,
     flatten_struct,
+    preview,
     trim_string_columns,
 )
 from claimlake.operators.dedup import asc, desc, keep_first
@@ -19,11 +21,13 @@ __all__ = [
     "asc",
     "desc",
     "explode_delimited",
+    "fill_defaults",
     "filter_any_present",
     "filter_non_empty",
     "flag_first_match",
     "flatten_struct",
     "keep_first",
+    "preview",
     "split_tokens",
     "trim_string_columns",
 ]

@@ -43,3 +43,13 @@ def filter_any_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         cond = cond | F.col(c).isNotNull()
     return df.filter(cond)
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULL with a per-column default via ``coalesce``; unlike ``fillna``, NaN stays NaN."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence | None = None) -> DataFrame:
+    """The first ``n`` rows under ``order_by`` (a per-partition top-k), or any ``n`` rows."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

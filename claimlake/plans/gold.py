@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.operators.columns import fill_defaults
 from claimlake.operators.rules import flag_first_match
 from claimlake.plans import silver
 
@@ -65,18 +66,13 @@ def fraud_detection(
         ],
         NORMAL,
     )
-    return joined.select(
-        "ClaimID",
-        "MemberID",
-        F.coalesce("MemberName", F.lit("N/A")).alias("MemberName"),
-        "ProviderID",
-        F.coalesce("ProviderName", F.lit("N/A")).alias("ProviderName"),
-        F.coalesce("ICD10Codes", F.lit("N/A")).alias("ICD10Codes"),
-        F.coalesce("DiagnosisDescription", F.lit("N/A")).alias("DiagnosisDescription"),
-        F.coalesce("Amount", F.lit(0.0)).alias("Amount"),
-        "ClaimDate",
-        flag.alias("FraudFlag"),
+    flagged = joined.withColumn("FraudFlag", flag)
+    filled = fill_defaults(
+        flagged,
+        {"MemberName": "N/A", "ProviderName": "N/A", "ICD10Codes": "N/A", "DiagnosisDescription": "N/A",
+         "Amount": 0.0},
     )
+    return filled.select(*FRAUD_COLUMNS)
 
 
 def compliance(lines: DataFrame, members: DataFrame, grain: str = "line") -> DataFrame:
