@@ -172,7 +172,9 @@ class Lakehouse:
         aligned = df.select(
             *[F.col(f.name) if f.name in have else _typed_null(f.dataType).alias(f.name) for f in target.fields]
         )
-        aligned.write.format("parquet").mode("append").saveAsTable(full)
+        # Positional insert in the table's own column order; works for
+        # partitioned tables too (partition columns come last).
+        aligned.write.insertInto(full)
         self._owned.add((layer, name))
         self.spark.catalog.refreshTable(full)
         return self.read(layer, name)
