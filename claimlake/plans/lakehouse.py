@@ -154,15 +154,29 @@ def provider_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- export by month
-def export_by_month(df: DataFrame, path: str) -> DataFrame:
+def export_by_month(
+    df: DataFrame,
+    path: str,
+    files_per_month: int = 8,
+    max_records_per_file: int = 5_000_000,
+) -> DataFrame:
     """Write rows to ``path`` partitioned by ClaimMonth (``yyyy-MM``; NULL dates get their own folder).
 
-    The folder is replaced on every write, so rewriting gives the same rows.
-    Each task writes one file per month it holds; no shuffle is needed.
+    Rows are hash-distributed on (month, a salt of the row's keys) so each
+    month is written by ``files_per_month`` tasks, however large it is, and
+    files are capped at ``max_records_per_file`` rows. The folder is replaced
+    on every write, so rewriting gives the same rows.
     """
     spark = df.sparkSession
     out = df.withColumn("ClaimMonth", claim_month("ClaimDate"))
-    out.write.mode("overwrite").partitionBy("ClaimMonth").parquet(path)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
+    (
+        out.repartition(F.col("ClaimMonth"), salt)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("ClaimMonth")
+        .parquet(path)
+    )
     back = spark.read.schema(out.schema).parquet(path)
     return back.select(*out.columns)
 

@@ -136,8 +136,13 @@ def coded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_frequency(lines: DataFrame, diagnosis: DataFrame) -> DataFrame:
+    """Claims, members and amount per diagnosis code.
+
+    Claim lines are unique per (ClaimID, code), so counting lines counts
+    distinct claims; only the member count needs a distinct aggregate.
+    """
     agg = lines.groupBy("ICD10Codes").agg(
-        F.count_distinct("ClaimID").alias("n_claims"),
+        F.count(F.lit(1)).alias("n_claims"),
         F.count_distinct("MemberID").alias("n_members"),
         F.sum("Amount").alias("total_amount"),
     )
