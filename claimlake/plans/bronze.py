@@ -142,8 +142,8 @@ SELECT ClaimID, MemberID, ProviderID,
   ICD10Codes, CPTCodes, SubmissionChannel, Notes,
   CASE WHEN regexp_full_match(IngestTimeStamp,
          '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?')
-       THEN try_strptime(replace(replace(IngestTimeStamp, 'T', ' '), 'Z', ''),
-                         ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END AS IngestTimeStamp
+       THEN timezone('UTC', try_strptime(replace(replace(IngestTimeStamp, 'T', ' '), 'Z', ''),
+                         ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f'])) END AS IngestTimeStamp
 FROM claim_submissions
 """
 

@@ -693,7 +693,7 @@ FROM ({_RC}) GROUP BY ROLLUP (SubmissionChannel, Status)
 CLAIM_PROCESSING_LAG_SQL = f"""
 WITH c AS (SELECT strftime(ClaimDate, '%Y-%m') AS ClaimMonth,
                   CAST(ClaimDate - ServiceDate AS INTEGER) AS submit_lag,
-                  CAST(CAST(IngestTimeStamp AS DATE) - ClaimDate AS INTEGER) AS ingest_lag
+                  CAST(CAST(timezone('UTC', IngestTimeStamp) AS DATE) - ClaimDate AS INTEGER) AS ingest_lag
            FROM ({_RC}) WHERE ClaimDate IS NOT NULL),
 r AS (SELECT ClaimMonth, CAST(count(*) AS BIGINT) AS n_claims FROM c GROUP BY ClaimMonth),
 s AS (SELECT ClaimMonth, v, row_number() OVER (PARTITION BY ClaimMonth ORDER BY v) AS rk,
