@@ -180,3 +180,22 @@ def test_lag_in_order_across_partitions(spark):
     assert got == expected
     windowed = {(r["g"], r["o"]): r["prev_v"] for r in lag_in_order(df, ["g"], ["o"], ["v"]).collect()}
     assert windowed == expected
+
+
+def test_provider_row_ids_unique(spark, odd_dir):
+    from claimlake.plans import lakehouse, silver
+
+    out = lakehouse.provider_row_ids(spark, odd_dir)
+    rows = out.collect()
+    ids = [r["row_id"] for r in rows]
+    assert None not in ids and len(set(ids)) == len(ids)
+    assert len(rows) == silver.silver_providers(spark, odd_dir).count()
+
+
+def test_batch_scoring_covers_every_current_claim(spark, odd_dir):
+    out = fraud_model.fraud_model_batch_scoring(spark, odd_dir)
+    claims = report_claims_from_raw(spark, odd_dir)
+    rows = out.select("ClaimID", "fraud_score", "risk_band").collect()
+    assert len(rows) == claims.count() == len({r["ClaimID"] for r in rows})
+    assert all(0.0 <= r["fraud_score"] <= 1.0 for r in rows)
+    assert {r["risk_band"] for r in rows} <= {"high", "medium", "low"}
