@@ -73,7 +73,8 @@ def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int = 64, name: str
     spark = lake.spark
     incoming = latest_claims(load).withColumn(BUCKET, F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)))
     if not lake.exists("silver", name):
-        return lake.replace(incoming, "silver", name, partition_by=[BUCKET])
+        # One writer per bucket: each bucket folder gets one file, not one per task.
+        return lake.replace(incoming.repartition(F.col(BUCKET)), "silver", name, partition_by=[BUCKET])
     current = lake.read("silver", name)
     touched = incoming.select(BUCKET).distinct()
     # At most ``buckets`` rows: a bounded broadcast for the partition filter.
@@ -82,7 +83,7 @@ def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int = 64, name: str
         affected.unionByName(incoming.select(*current.columns)), ["ClaimID"], latest_order()
     ).select(*current.columns)
     ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition(F.col(BUCKET)).checkpoint(eager=True)
     overwrite_partitions(merged, lake.table("silver", name))
     return lake.read("silver", name)
 

@@ -208,7 +208,7 @@ class Lakehouse:
         incoming = df.withColumn(bucket, key_hash)
         if not self.exists(layer, name):
             first = combine(incoming) if combine else incoming
-            self._save(first, layer, name, "overwrite", [bucket])
+            self._save(first.repartition(F.col(bucket)), layer, name, "overwrite", [bucket])
             return self.read(layer, name).drop(bucket)
         full = self.table(layer, name)
         current = self.read(layer, name)
@@ -225,7 +225,7 @@ class Lakehouse:
             new_keys = incoming.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
             merged = affected.join(new_keys, cond, "left_anti").unionByName(incoming.select(*current.columns))
         ensure_checkpoint_dir(self.spark)
-        merged = merged.select(*current.columns).checkpoint(eager=True)
+        merged = merged.select(*current.columns).repartition(F.col(bucket)).checkpoint(eager=True)
         overwrite_partitions(merged, full)
         return self.read(layer, name).drop(bucket)
 
