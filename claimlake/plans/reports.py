@@ -592,6 +592,33 @@ def provider_denial_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return denial_trend(report_claims_from_raw(spark, data_dir))
 
 
+def provider_switching(claims: DataFrame, days: int = 30) -> DataFrame:
+    """Per member: claims, distinct providers, and moves to a different provider within ``days``.
+
+    Claims with a member, provider and date are ordered by date then claim
+    id; a switch is a claim whose provider differs from the previous claim's
+    and that comes at most ``days`` after it. The previous claim comes from
+    :func:`lag_in_order`, so a member with very many claims is not one task.
+    """
+    c = claims.filter(
+        F.col("MemberID").isNotNull() & F.col("ProviderID").isNotNull() & F.col("ClaimDate").isNotNull()
+    ).select("ClaimID", "MemberID", "ProviderID", "ClaimDate")
+    lagged = lag_in_order(c, ["MemberID"], ["ClaimDate", "ClaimID"], ["ProviderID", "ClaimDate"])
+    switch = (F.col("ProviderID") != F.col("prev_ProviderID")) & (
+        F.datediff("ClaimDate", "prev_ClaimDate") <= days
+    )
+    return lagged.groupBy("MemberID").agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.count_distinct("ProviderID").alias("n_providers"),
+        F.count_if(F.coalesce(switch, F.lit(False))).alias("switches_30d"),
+    )
+
+
+def member_provider_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: how often consecutive claims move to another provider within thirty days."""
+    return provider_switching(report_claims_from_raw(spark, data_dir))
+
+
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each report holds.
 _LINES_TRIMMED = f"(SELECT * FROM ({silver.CLAIM_LINES_TRIMMED_TOKENS_SQL}) WHERE ICD10Codes <> '')"
@@ -842,3 +869,13 @@ SELECT a.ProviderID, strftime(a.m, '%Y-%m') AS ClaimMonth, CAST(a.n_claims AS BI
        b.n_denied / b.n_claims AS prev_rate, a.n_denied / a.n_claims - b.n_denied / b.n_claims AS rate_change
 FROM m a LEFT JOIN m b ON a.ProviderID = b.ProviderID AND b.m = a.m - INTERVAL 1 MONTH
 """
+
+MEMBER_PROVIDER_SWITCHING_SQL = f"""
+WITH c AS (SELECT ClaimID, MemberID, ProviderID, ClaimDate FROM ({_RC})
+           WHERE MemberID IS NOT NULL AND ProviderID IS NOT NULL AND ClaimDate IS NOT NULL),
+l AS (SELECT *, lag(ProviderID) OVER w AS prev_p, lag(ClaimDate) OVER w AS prev_d FROM c
+      WINDOW w AS (PARTITION BY MemberID ORDER BY ClaimDate, ClaimID))
+SELECT MemberID, CAST(count(*) AS BIGINT) AS n_claims, CAST(count(DISTINCT ProviderID) AS BIGINT) AS n_providers,
+       CAST(count(*) FILTER (WHERE ProviderID <> prev_p AND ClaimDate - prev_d <= 30) AS BIGINT) AS switches_30d
+FROM l GROUP BY MemberID
+"""

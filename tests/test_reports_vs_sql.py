@@ -47,6 +47,7 @@ CASES = {
     "same_day_claim_counts": (reports.same_day_claim_counts, reports.SAME_DAY_CLAIM_COUNTS_SQL),
     "repeat_procedure_claims": (reports.repeat_procedure_claims, reports.REPEAT_PROCEDURE_CLAIMS_SQL),
     "provider_denial_rate_trend": (reports.provider_denial_rate_trend, reports.PROVIDER_DENIAL_RATE_TREND_SQL),
+    "member_provider_switching": (reports.member_provider_switching, reports.MEMBER_PROVIDER_SWITCHING_SQL),
 }
 
 
