@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from claimlake.sources.catalog import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (taken as
-    undirected). Returns ``id, component``.
+    undirected). Returns ``id, component``. Raises if labels still change
+    after ``max_rounds`` rounds rather than return partial components.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -46,4 +47,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
