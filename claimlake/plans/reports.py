@@ -102,21 +102,23 @@ def member_claim_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_30d(claims: DataFrame, days: int = 30) -> DataFrame:
     """Per claim, the member's claim count and amount over the ``days`` ending on its date.
 
-    Claims are first reduced to one row per (member, day); each day's totals
-    are then fanned out to the ``days`` dates whose window contains it and
-    summed per (member, date), and the result is joined back to the claims.
-    Everything is an aggregate or an equi-join, so a member with very many
-    claims is combined map-side instead of buffered in one window task.
+    Claims are first reduced to one row per (member, day), combined
+    map-side; a range window of ``days`` days over those daily rows gives
+    each day's trailing totals, which are joined back to the claims. The
+    window's groups hold at most one row per distinct date, so even a member
+    with a large share of all claims stays a small group.
     """
     c = claims.filter(F.col("MemberID").isNotNull() & F.col("ClaimDate").isNotNull())
-    daily = c.groupBy("MemberID", "ClaimDate").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("amt")
-    )
-    fanned = daily.select(
-        "MemberID", "n", "amt", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "ClaimDate"
-    ).select("MemberID", F.date_add("ClaimDate", F.col("k")).alias("ClaimDate"), "n", "amt")
-    windows = fanned.groupBy("MemberID", "ClaimDate").agg(
-        F.sum("n").alias("claims_30d"), F.sum("amt").alias("amount_30d")
+    daily = c.groupBy("MemberID", "ClaimDate").agg(F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("amt"))
+    w = (
+        Window.partitionBy("MemberID")
+        .orderBy(F.unix_date("ClaimDate"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    windows = daily.select(
+        "MemberID", "ClaimDate",
+        F.sum("n").over(w).alias("claims_30d"),
+        F.sum("amt").over(w).alias("amount_30d"),
     )
     return c.select("ClaimID", "MemberID", "ClaimDate").join(windows, ["MemberID", "ClaimDate"], "inner").select(
         "ClaimID", "MemberID", "ClaimDate", "claims_30d", "amount_30d"
