@@ -15,7 +15,7 @@ from claimlake.operators.columns import filter_any_present, filter_non_empty, fl
 from claimlake.operators.dedup import keep_first
 from claimlake.operators.explode import split_tokens
 from claimlake.plans import bronze
-from claimlake.plans.bronze import CLAIM_CORE, PROVIDER_COLUMNS
+from claimlake.plans.bronze import CLAIM_CORE
 
 # Separators of a compound provider name: a comma, or the lower-case word
 # 'and' with any surrounding white space. The default matches 'and' inside
@@ -160,18 +160,6 @@ def silver_claim_lines_with_stream(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-__all__ = [
-    "PROVIDER_COLUMNS",
-    "claim_lines",
-    "claim_lines_from_sources",
-    "clean_diagnosis",
-    "clean_members",
-    "clean_providers",
-    "provider_locations",
-    "provider_names",
-    "provider_specialties",
-    "provider_unified",
-]
 
 
 # ---------------------------------------------------------- reference SQL

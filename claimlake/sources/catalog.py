@@ -78,7 +78,6 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._owned: set[tuple[str, str]] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "lake", root: str | None = None) -> Lakehouse:
@@ -125,7 +124,6 @@ class Lakehouse:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.saveAsTable(self.table(layer, name))
-        self._owned.add((layer, name))
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
         """Replace a table's rows and schema with ``df``."""
@@ -175,7 +173,6 @@ class Lakehouse:
         # Positional insert in the table's own column order; works for
         # partitioned tables too (partition columns come last).
         aligned.write.insertInto(full)
-        self._owned.add((layer, name))
         self.spark.catalog.refreshTable(full)
         return self.read(layer, name)
 
@@ -254,7 +251,6 @@ class Lakehouse:
                     self.drop_tables([full])
                 dropped.append(full)
             self.spark.sql(f"DROP SCHEMA IF EXISTS {ns} CASCADE")
-        self._owned.clear()
         return dropped
 
 
