@@ -76,3 +76,18 @@ def test_nearest_rank_quantiles_with_a_hot_group(spark):
         for g, vs in groups.items()
     }
     assert got == expected
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
+    plan = silver.silver_claim_lines(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(ClaimID" in line]
+    assert partial and exchange and min(exchange) < max(partial)
+
+
+def test_fraud_report_shuffles_claim_lines_once(spark, small_dir):
+    df = gold.fraud_detection_from_raw(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
