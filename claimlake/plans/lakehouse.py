@@ -157,17 +157,20 @@ def provider_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_by_month(
     df: DataFrame,
     path: str,
-    files_per_month: int = 8,
+    files_per_month: int | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> DataFrame:
     """Write rows to ``path`` partitioned by ClaimMonth (``yyyy-MM``; NULL dates get their own folder).
 
-    Rows are hash-distributed on (month, a salt of the row's keys) so each
-    month is written by ``files_per_month`` tasks, however large it is, and
-    files are capped at ``max_records_per_file`` rows. The folder is replaced
-    on every write, so rewriting gives the same rows.
+    Rows are hash-distributed on (month, a salt of the row) so each month is
+    spread over ``files_per_month`` writers (by default the session's
+    shuffle-partition count, which is sized to the data), however large the
+    month is, and files are capped at ``max_records_per_file`` rows. The
+    folder is replaced on every write, so rewriting gives the same rows.
     """
     spark = df.sparkSession
+    if files_per_month is None:
+        files_per_month = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn("ClaimMonth", claim_month("ClaimDate"))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
     (
