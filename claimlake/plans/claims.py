@@ -61,7 +61,7 @@ def report_claims_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_claims(bronze.bronze_claims(spark, data_dir))
 
 
-def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int = 64, name: str = "claims_latest") -> DataFrame:
+def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int | None = None, name: str = "claims_latest") -> DataFrame:
     """Merge a cleaned claims load into the latest-claims table; returns the table.
 
     Matched claims are replaced only by a newer version, new claims are
@@ -71,10 +71,13 @@ def merge_claims(lake: Lakehouse, load: DataFrame, buckets: int = 64, name: str
     partitions they were read from.
     """
     spark = lake.spark
-    incoming = latest_claims(load).withColumn(BUCKET, F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)))
+    n = lake.bucket_count("silver", name, buckets)
+    incoming = latest_claims(load).withColumn(BUCKET, F.pmod(F.xxhash64("ClaimID"), F.lit(n)))
     if not lake.exists("silver", name):
         # One writer per bucket: each bucket folder gets one file, not one per task.
-        return lake.replace(incoming.repartition(F.col(BUCKET)), "silver", name, partition_by=[BUCKET])
+        table = lake.replace(incoming.repartition(F.col(BUCKET)), "silver", name, partition_by=[BUCKET])
+        lake.record_buckets("silver", name, n)
+        return table
     current = lake.read("silver", name)
     touched = incoming.select(BUCKET).distinct()
     # At most ``buckets`` rows: a bounded broadcast for the partition filter.

@@ -255,7 +255,7 @@ def run_lakehouse(
 
 
 # ------------------------------------------------ incremental compliance
-def refresh_compliance(lake: Lakehouse, new_claims: DataFrame, buckets: int = 32) -> DataFrame:
+def refresh_compliance(lake: Lakehouse, new_claims: DataFrame) -> DataFrame:
     """Append a claims load and refresh only the compliance rows of members it touches.
 
     A member is touched when a claim line of the load belongs to it, or when
@@ -278,7 +278,7 @@ def refresh_compliance(lake: Lakehouse, new_claims: DataFrame, buckets: int = 32
     touched = new_lines.select("MemberID").unionByName(old_owners).distinct().checkpoint(eager=True)
     lake.append(cleaned, "bronze", "claims")
     all_lines = silver.claim_lines(lake.read("bronze", "claims"))
-    bucket = F.pmod(F.xxhash64("MemberID"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("MemberID"), F.lit(lake.bucket_count("gold", "compliance")))
     touched_ids = touched.select(F.col("MemberID").alias("__touched_id"))
     lines = all_lines.join(touched_ids, F.col("MemberID").eqNullSafe(F.col("__touched_id")), "left_semi")
     fresh = gold.compliance(lines, lake.read("silver", "members")).withColumn("member_bucket", bucket)
@@ -288,22 +288,30 @@ def refresh_compliance(lake: Lakehouse, new_claims: DataFrame, buckets: int = 32
         current.join(touched_buckets, "member_bucket", "left_semi")
         .join(touched_ids, F.col("MemberID").eqNullSafe(F.col("__touched_id")), "left_anti")
     )
-    merged = kept.unionByName(fresh.select(*current.columns)).select(*current.columns).checkpoint(eager=True)
+    merged = (
+        kept.unionByName(fresh.select(*current.columns)).select(*current.columns)
+        .repartition("member_bucket").checkpoint(eager=True)
+    )
     overwrite_partitions(merged, lake.table("gold", "compliance"))
     return lake.read("gold", "compliance").drop("member_bucket")
 
 
-def start_compliance(lake: Lakehouse, first_claims: DataFrame, members: DataFrame, buckets: int = 32) -> DataFrame:
+def start_compliance(
+    lake: Lakehouse, first_claims: DataFrame, members: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """First full build of bronze claims, silver members and the bucketed compliance table."""
     lake.append(bronze.clean_claims_batch(first_claims), "bronze", "claims")
     lake.create_schema("silver")
     lake.overwrite(members, "silver", "members")
     lines = silver.claim_lines(lake.read("bronze", "claims"))
+    n = lake.bucket_count("gold", "compliance", buckets)
     comp = gold.compliance(lines, lake.read("silver", "members")).withColumn(
-        "member_bucket", F.pmod(F.xxhash64("MemberID"), F.lit(buckets))
+        "member_bucket", F.pmod(F.xxhash64("MemberID"), F.lit(n))
     )
     lake.create_schema("gold")
-    return lake.replace(comp, "gold", "compliance", partition_by=["member_bucket"]).drop("member_bucket")
+    table = lake.replace(comp.repartition("member_bucket"), "gold", "compliance", partition_by=["member_bucket"])
+    lake.record_buckets("gold", "compliance", n)
+    return table.drop("member_bucket")
 
 
 # ---------------------------------------------------------- reference SQL

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
+# Table property recording how many hash buckets a bucketed table uses, so a
+# later merge maps keys to the same buckets whatever the session settings.
+BUCKETS_PROPERTY = "claimlake.hash_buckets"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -182,18 +185,35 @@ class Lakehouse:
             self._save(df, layer, name, "errorifexists")
         return self.read(layer, name)
 
+    def bucket_count(self, layer: str, name: str, requested: int | None = None) -> int:
+        """Hash buckets of a bucketed table: as recorded on it, else ``requested``, else the shuffle partitions."""
+        if self.exists(layer, name):
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(layer, name)}").collect()
+            props = {r[0]: r[1] for r in rows}
+            if BUCKETS_PROPERTY in props:
+                return int(props[BUCKETS_PROPERTY])
+        return requested or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def record_buckets(self, layer: str, name: str, buckets: int) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.table(layer, name)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')"
+        )
+
     def upsert(
         self,
         df: DataFrame,
         layer: str,
         name: str,
         keys: list[str],
-        buckets: int = 16,
+        buckets: int | None = None,
         combine=None,
     ) -> DataFrame:
         """Insert or replace rows by ``keys``; only the hash buckets ``df`` touches are rewritten.
 
-        The table is partitioned by a hash bucket of the keys. By default an
+        The table is partitioned by a hash bucket of the keys; the bucket
+        count (``buckets``, default the shuffle-partition count, so writes are
+        as parallel as the data needs) is recorded on the table and reused by
+        every later upsert. By default an
         incoming row replaces the stored row with the same keys; ``combine``
         (a function of the stacked old and new rows) can merge them instead.
         The merged buckets are checkpointed before they overwrite the
@@ -201,11 +221,13 @@ class Lakehouse:
         so a replayed micro-batch does no harm.
         """
         bucket = "__bucket"
-        key_hash = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+        n = self.bucket_count(layer, name, buckets)
+        key_hash = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
         incoming = df.withColumn(bucket, key_hash)
         if not self.exists(layer, name):
             first = combine(incoming) if combine else incoming
             self._save(first.repartition(F.col(bucket)), layer, name, "overwrite", [bucket])
+            self.record_buckets(layer, name, n)
             return self.read(layer, name).drop(bucket)
         full = self.table(layer, name)
         current = self.read(layer, name)

@@ -75,3 +75,29 @@ def test_stop_queries_stops_only_named(spark, lake):
         assert names[1] in active and names[0] not in active
     finally:
         claim_stream.stop_queries(spark, names)
+
+
+def test_merge_claims_is_order_independent_and_idempotent(spark, odd_dir):
+    from claimlake.plans import bronze, claims
+
+    raw = bronze.bronze_claims(spark, odd_dir)
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
+    loads = [raw.filter(part == i) for i in range(3)]
+    expected = sorted(map(tuple, claims.latest_claims(raw).collect()), key=repr)
+
+    def merged(order, partitions):
+        lake = Lakehouse.create(spark, "merge_order")
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        try:
+            table = None
+            for i, load in enumerate(order):
+                spark.conf.set("spark.sql.shuffle.partitions", str(partitions[i % len(partitions)]))
+                table = claims.merge_claims(lake, load)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        return sorted(map(tuple, table.select(*bronze.BATCH_CLAIM_COLUMNS).collect()), key=repr)
+
+    assert merged(loads, [8]) == expected
+    assert merged(list(reversed(loads)), [5, 8, 3]) == expected
+    assert merged([raw], [8]) == expected
+    assert merged(loads + [loads[1]], [8]) == expected
