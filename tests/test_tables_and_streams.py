@@ -101,3 +101,25 @@ def test_merge_claims_is_order_independent_and_idempotent(spark, odd_dir):
     assert merged(list(reversed(loads)), [5, 8, 3]) == expected
     assert merged([raw], [8]) == expected
     assert merged(loads + [loads[1]], [8]) == expected
+
+
+def test_export_by_month_folders_and_rewrite(spark, lake):
+    import datetime as dt
+    import os
+
+    from claimlake.plans.lakehouse import export_by_month
+
+    # Made-up rows: two months and one undated row.
+    df = spark.createDataFrame(
+        [("C1", dt.date(2024, 1, 5)), ("C2", dt.date(2024, 1, 20)), ("C3", dt.date(2024, 2, 1)), ("C4", None)],
+        "ClaimID string, ClaimDate date",
+    )
+    path = lake.location("export")
+    first = sorted(map(tuple, export_by_month(df, path, files_per_month=2).collect()), key=repr)
+    again = sorted(map(tuple, export_by_month(df, path, files_per_month=2).collect()), key=repr)
+    assert first == again
+    assert sorted((r[0], r[2]) for r in first) == [
+        ("C1", "2024-01"), ("C2", "2024-01"), ("C3", "2024-02"), ("C4", None)
+    ]
+    folders = sorted(f for f in os.listdir(path) if f.startswith("ClaimMonth="))
+    assert folders == ["ClaimMonth=2024-01", "ClaimMonth=2024-02", "ClaimMonth=__HIVE_DEFAULT_PARTITION__"]
