@@ -621,6 +621,37 @@ def member_provider_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_switching(report_claims_from_raw(spark, data_dir))
 
 
+def weekend_share(claims: DataFrame, min_claims: int = 20, z: float = 3.0) -> DataFrame:
+    """Per provider and quarter: claims, weekend claims and share, flagged against the quarter.
+
+    A claim is a weekend claim when its ClaimDate is a Saturday or Sunday.
+    The quarter's share is taken over all dated claims with a provider; a
+    provider-quarter with at least ``min_claims`` claims is flagged when its
+    share exceeds the quarter's by more than ``z`` binomial standard errors.
+    The per-quarter shares are a small aggregate joined back by quarter.
+    """
+    c = claims.filter(F.col("ProviderID").isNotNull() & F.col("ClaimDate").isNotNull()).select(
+        "ProviderID",
+        F.format_string("%d-Q%d", F.year("ClaimDate"), F.quarter("ClaimDate")).alias("quarter"),
+        F.dayofweek("ClaimDate").isin(1, 7).alias("weekend"),
+    )
+    per = c.groupBy("ProviderID", "quarter").agg(
+        F.count(F.lit(1)).alias("n_claims"), F.count_if("weekend").alias("weekend_claims")
+    )
+    overall = c.groupBy("quarter").agg(F.avg(F.col("weekend").cast("double")).alias("quarter_share"))
+    share = F.col("weekend_claims") / F.col("n_claims")
+    se = F.sqrt(F.col("quarter_share") * (F.lit(1.0) - F.col("quarter_share")) / F.col("n_claims"))
+    return per.join(overall, "quarter").select(
+        "ProviderID", "quarter", "n_claims", "weekend_claims", share.alias("weekend_share"), "quarter_share",
+        ((F.col("n_claims") >= min_claims) & (share - F.col("quarter_share") > F.lit(z) * se)).alias("unusual"),
+    )
+
+
+def provider_weekend_claim_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and quarter: share of claims dated on weekends, flagged against all claims of the quarter."""
+    return weekend_share(report_claims_from_raw(spark, data_dir))
+
+
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each report holds.
 _LINES_TRIMMED = f"(SELECT * FROM ({silver.CLAIM_LINES_TRIMMED_TOKENS_SQL}) WHERE ICD10Codes <> '')"
@@ -881,3 +912,17 @@ SELECT MemberID, CAST(count(*) AS BIGINT) AS n_claims, CAST(count(DISTINCT Provi
        CAST(count(*) FILTER (WHERE ProviderID <> prev_p AND ClaimDate - prev_d <= 30) AS BIGINT) AS switches_30d
 FROM l GROUP BY MemberID
 """
+
+PROVIDER_WEEKEND_CLAIM_SHARE_SQL = f"""
+WITH c AS (SELECT ProviderID, printf('%d-Q%d', year(ClaimDate), quarter(ClaimDate)) AS quarter,
+                  dayofweek(ClaimDate) IN (0, 6) AS weekend
+           FROM ({_RC}) WHERE ProviderID IS NOT NULL AND ClaimDate IS NOT NULL),
+p AS (SELECT ProviderID, quarter, count(*) AS n_claims, count(*) FILTER (WHERE weekend) AS weekend_claims
+      FROM c GROUP BY ALL),
+q AS (SELECT quarter, avg(CAST(weekend AS DOUBLE)) AS quarter_share FROM c GROUP BY quarter)
+SELECT p.ProviderID, p.quarter, CAST(p.n_claims AS BIGINT) AS n_claims, CAST(p.weekend_claims AS BIGINT) AS weekend_claims,
+       p.weekend_claims / p.n_claims AS weekend_share, q.quarter_share,
+       p.n_claims >= 20 AND p.weekend_claims / p.n_claims - q.quarter_share
+         > 3 * sqrt(q.quarter_share * (1 - q.quarter_share) / p.n_claims) AS unusual
+FROM p JOIN q ON p.quarter = q.quarter
+"""

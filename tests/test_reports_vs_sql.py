@@ -48,6 +48,10 @@ CASES = {
     "repeat_procedure_claims": (reports.repeat_procedure_claims, reports.REPEAT_PROCEDURE_CLAIMS_SQL),
     "provider_denial_rate_trend": (reports.provider_denial_rate_trend, reports.PROVIDER_DENIAL_RATE_TREND_SQL),
     "member_provider_switching": (reports.member_provider_switching, reports.MEMBER_PROVIDER_SWITCHING_SQL),
+    "provider_weekend_claim_share": (
+        reports.provider_weekend_claim_share,
+        reports.PROVIDER_WEEKEND_CLAIM_SHARE_SQL,
+    ),
 }
 
 
