@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import lines, mixing, near_copies, packing, pages, quality, syncmers, toxicity
+from claimlake.llm import lines, mixing, near_copies, neighbours, packing, pages, quality, roles, syncmers, toxicity
 from claimlake.llm.labelled import held_out
 
 #: The end-of-document id, and the tokenizer file in the folder TOKENIZER_DIR.
@@ -30,6 +30,17 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return file.read()
 
 
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of the conversations in its cheapest legal chat, rendered for training."""
+    return roles.repaired_turns(_table(spark, data_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.filter(F.col("vec_id") % 100 == 0), vectors, neighbours.fit(vectors))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' tokens in windows of 4096."""
     documents = _table(spark, data_dir, "documents")
