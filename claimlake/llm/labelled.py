@@ -31,17 +31,16 @@ def training_sample(
         .groupBy("_id")
         .agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
         .filter("_label = _most")
+        .select("_id", "_label", F.xxhash64("_id").alias("_order"))
     )
+    each = [sure.filter(F.col("_label") == value).orderBy("_order", "_id").limit(max_rows // 2) for value in (0, 1)]
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     rows = (
         documents.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), lang.cast("string").alias("_lang"))
         .filter(F.length("_text") <= max_chars)
-        .join(sure, "_id")
-        .withColumn("_order", F.xxhash64("_id", "_text"))
+        # No more rows than the sample may have, so the texts themselves stay where they are.
+        .join(F.broadcast(each[0].unionByName(each[1])), "_id")
+        .orderBy("_order", "_id", F.xxhash64("_text"))
+        .limit(max_rows)
     )
-    parts = [
-        rows.filter(F.col("_label") == value).orderBy("_order").limit(max_rows // 2)
-        .select(F.col("_text").alias("text"), F.col("_label").alias("label"), F.col("_lang").alias("lang")).toArrow()
-        for value in (0, 1)
-    ]
-    return pa.concat_tables(parts)
+    return rows.select(F.col("_text").alias("text"), F.col("_label").alias("label"), F.col("_lang").alias("lang")).toArrow()
