@@ -31,6 +31,7 @@ PERCENT = 80
 #: Counters behind the rare-first order; more make it finer, any number keeps the join exact.
 ORDER_BITS = 20
 _BLOCKS = 64
+_WANTED_BITS = 1 << 23
 #: Times that the nodes of a group meet only one of them before the pairs still apart are formed.
 HUB_TURNS = 2
 NO_ID = -(1 << 63)
@@ -63,46 +64,15 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64((1 << ORDER_BITS) - 1)).astype(np.int64)
 
 
-def token_frequencies(documents: DataFrame, size: int = SHINGLE) -> np.ndarray:
-    """How common each bucket of tokens is over all documents, on a logarithmic scale from 0 to 255.
-
-    Tasks count into a table of fixed size, whose blocks are summed in two
-    steps; only the final table, one byte a bucket, reaches the driver.
-    """
-    per_block = (1 << ORDER_BITS) // _BLOCKS
-    schema = "block int, part int, counts binary"
-
-    def pieces(part: int, counts: np.ndarray) -> pa.RecordBatch:
-        rows = [np.flatnonzero(c).astype("<u4") for c in counts]
-        data = [np.concatenate([r, c[r].astype("<u4")]).tobytes() for r, c in zip(rows, counts, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array([part] * _BLOCKS, pa.int32()), pa.array(data)], names=["block", "part", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, rows = np.zeros(1 << ORDER_BITS, np.int64), 0
-        for b in batches:
-            rows += len(b)
-            held = [s for s in shingle_sets(b.column(0), size) if len(s)]
-            for i in range(0, len(held), 1000):
-                counts += np.bincount(_bucket(np.concatenate(held[i : i + 1000])), minlength=len(counts))
-        if rows:
-            yield pieces(int(mix(counts.sum(keepdims=True).astype(np.uint64))[0] % np.uint64(32)), counts.reshape(_BLOCKS, -1))
-
-    def add(group: pa.Table) -> pa.Table:
-        total = np.zeros(per_block, np.int64)
-        for held in group["counts"]:
-            at, n = np.frombuffer(held.as_buffer(), "<u4").reshape(2, -1)
-            total[at] += n
-        at = np.flatnonzero(total)
-        data = np.concatenate([at, np.minimum(total[at], 0xFFFFFFFF)]).astype("<u4").tobytes()
-        return pa.table([group["block"][:1].cast(pa.int32()), pa.array([0], pa.int32()), pa.array([data])], names=["block", "part", "counts"])
-
-    summed = documents.select(F.col("text").cast("string")).mapInArrow(count, schema)
-    summed = summed.groupBy("block", "part").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
-    common = np.zeros(1 << ORDER_BITS, np.uint8)
-    for row in summed.toLocalIterator():
-        at, n = np.frombuffer(row["counts"], "<u4").reshape(2, -1)
-        common[row["block"] * per_block + at] = np.minimum(255, 8 * np.log2(1.0 + n)).astype(np.uint8)
-    return common
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size over the (id, node) pairs given; other pairs may seem to be in it."""
+    key = F.col("id").bitwiseXOR(F.col("node")).bitwiseAND(F.lit(_WANTED_BITS - 1)) + 1  # bitmaps count from 1
+    wanted = np.zeros(_WANTED_BITS // 8, np.uint8)
+    parts = keys.select(F.bitmap_bucket_number(key).alias("part"), F.bitmap_bit_position(key).alias("bit"))
+    for row in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        held = np.frombuffer(row["bits"], np.uint8)
+        wanted[(row["part"] - 1) * len(held) :][: len(held)] = held
+    return wanted
 
 
 def prefix(tokens: np.ndarray, common: np.ndarray, order: int, percent: int = PERCENT) -> np.ndarray:
@@ -129,67 +99,112 @@ class _Join:
         self.texts = documents.select(
             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string").alias("text")
         )
-        self.common = token_frequencies(self.texts, size)
+        self.common = np.zeros(1 << ORDER_BITS, np.uint8)
 
     def _table(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def prints(self) -> DataFrame:
-        """Per document: id, n_shingles, node (NULL for an empty set) and its first tokens under the first order."""
-        common, percent, size = self.common, self.percent, self.size
+        """Per document: id, n_shingles and node (NULL for an empty set). Also sets the rare-first order.
+
+        The same scan counts how common each bucket of tokens is. Tasks count
+        into a table of fixed size, whose blocks are summed in two steps; only
+        the final table, on a logarithmic scale of one byte, reaches the driver.
+        """
+        size, per_block = self.size, (1 << ORDER_BITS) // _BLOCKS
+
+        def packed(counts: np.ndarray) -> bytes:
+            at = np.flatnonzero(counts)
+            return np.concatenate([at, np.minimum(counts[at], 0xFFFFFFFF)]).astype("<u4").tobytes()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, counts, none = ["id", "n_shingles", "node", "block", "part", "counts"], np.zeros(1 << ORDER_BITS, np.int64), pa.nulls
             for b in batches:
                 sets = list(shingle_sets(b.column(1), size))
-                firsts = [prefix(s, common, 1, percent).view(np.int64) for s in sets]
-                offsets = np.append(0, np.cumsum([len(f) for f in firsts])).astype(np.int32)
-                arrays = [
-                    b.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*firsts, np.zeros(0, np.int64)]))),
-                ]
-                yield pa.RecordBatch.from_arrays(arrays, names=["id", "n_shingles", "node", "firsts"])
-
-        return self._table("prints", self.texts.mapInArrow(run, "id long, n_shingles long, node long, firsts array<long>"))
-
-    def sets_of(self, nodes: DataFrame, name: str) -> DataFrame:
-        """The whole sets of the given (id, node), with their first tokens under two more orders."""
-        common, percent, size = self.common, self.percent, self.size
-        schema = "node long, second array<int>, third array<int>, tokens binary"
+                for i in range(0, len(sets), 1000):
+                    counts += np.bincount(_bucket(np.concatenate([*sets[i : i + 1000]])), minlength=len(counts))
+                n, nodes = [len(s) for s in sets], [_node(s) if len(s) else None for s in sets]
+                arrays = [b.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none(len(n), pa.int32()), none(len(n), pa.int32()), none(len(n), pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if counts.any():
+                part, blocks = int(mix(counts[:1024].astype(np.uint64)).sum() % np.uint64(32)), range(_BLOCKS)
+                arrays = [*(none(_BLOCKS, pa.int64()) for _ in range(3)), pa.array(blocks, pa.int32()), pa.array([part] * _BLOCKS, pa.int32())]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array([packed(c) for c in counts.reshape(_BLOCKS, -1)])], names=names)
+
+        def add(group: pa.Table) -> pa.Table:
+            total = np.zeros(per_block, np.int64)
+            for held in group["counts"]:
+                at, n = np.frombuffer(held.as_buffer(), "<u4").reshape(2, -1)
+                total[at] += n
+            return pa.table([group["block"][:1], pa.array([0], pa.int32()), pa.array([packed(total)])], names=["block", "part", "counts"])
+
+        schema = "block int, part int, counts binary"
+        found = self._table("prints", self.texts.mapInArrow(run, f"id long, n_shingles long, node long, {schema}"))
+        summed = found.filter("block is not null").select("block", "part", "counts")
+        for keys in (["block", "part"], ["block"]):
+            summed = summed.groupBy(*keys).applyInArrow(add, schema)
+        for row in summed.toLocalIterator():
+            at, n = np.frombuffer(row["counts"], "<u4").reshape(2, -1)
+            self.common[row["block"] * per_block + at] = np.minimum(255, 8 * np.log2(1.0 + n)).astype(np.uint8)
+        return found.filter("block is null").select("id", "n_shingles", "node")
+
+    def _scan(self, wanted: DataFrame, schema: str, row) -> DataFrame:
+        """``row(node, set)`` of each wanted (id, node).
+
+        A bitmap tells the scan which documents are wanted, so that texts
+        needn't be moved; a few others may come along.
+        """
+        size, bits = self.size, _bitmap(wanted)
+        kinds = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "longs": pa.list_(pa.int64()), "ints": pa.list_(pa.int32())}[c.split()[1]]) for c in schema.split(", ")])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
             for b in batches:
-                rows, seen = [], set()
-                for s, node in zip(shingle_sets(b.column(0), size), b.column(1).to_pylist(), strict=True):
-                    if len(s) and _node(s) == node and node not in seen:
+                rows = []
+                for s, id_ in zip(shingle_sets(b.column(1), size), b.column(0).to_pylist(), strict=True):
+                    node = _node(s) if len(s) else 0
+                    bit = (node ^ id_) & (_WANTED_BITS - 1)
+                    if len(s) and node not in seen and bits[bit >> 3] >> (bit & 7) & 1:
                         seen.add(node)
-                        more = [(prefix(s, common, k, percent) >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (2, 3)]
-                        rows.append((node, *more, s.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()))],
-                    names=["node", "second", "third", "tokens"],
-                )
+                        rows.append((node, len(s), *row(s)))
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(kinds)], schema=kinds)
+
+        return self.texts.mapInArrow(run, schema.replace("longs", "array<long>").replace("ints", "array<int>"))
+
+    def firsts_of(self, reps: DataFrame) -> DataFrame:
+        """Each node's size and its first tokens under the first order."""
+        common, percent = self.common, self.percent
+        return self._scan(reps, "node long, n long, firsts longs", lambda s: (prefix(s, common, 1, percent).view(np.int64),))
 
-        chosen = self.texts.join(nodes, "id").select("text", "node")
-        return self._table(name, chosen.mapInArrow(run, schema))
+    def sets_of(self, reps: DataFrame) -> DataFrame:
+        """The whole sets, with their first tokens under two more orders."""
+        common, percent = self.common, self.percent
 
-    def links(self, pairs: DataFrame, reps: DataFrame, name: str) -> DataFrame:
+        def row(s: np.ndarray) -> tuple:
+            return (*((prefix(s, common, k, percent) >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (2, 3)), s.tobytes())
+
+        return self._table("sets", self._scan(reps, "node long, n long, second ints, third ints, tokens binary", row))
+
+    def links(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs (a, b) of nodes that are similar enough."""
         percent = self.percent
-        pairs = self._table(f"{name}-pairs", pairs)
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = self.sets_of(reps.join(nodes, "node").select("id", "node"), f"{name}-sets")
 
         def both(of: DataFrame, *columns: str) -> DataFrame:
             for side in ("a", "b"):
                 of = of.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
             return of
 
-        passed = both(pairs, "second", "third").filter(
-            F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
-        ).select("a", "b").distinct()
+        shared = least_shared("n_a", "n_b", percent)
+
+        def overlap(order: str) -> F.Column:
+            """Whether the sets share a token early enough under an order for the similarity to be reached."""
+            a, b = (F.slice(f"{order}_{x}", F.lit(1), (F.col(f"n_{x}") - shared + 1).cast("int")) for x in ("a", "b"))
+            return F.arrays_overlap(a, b)
+
+        possible = (shared <= F.col("n_a")) & (shared <= F.col("n_b"))
+        passed = both(pairs, "n", "second", "third").filter(F.when(possible, overlap("second") & overlap("third")).otherwise(False))
+        passed = self._table(f"{name}-passed", passed.select("a", "b").distinct())
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
@@ -206,6 +221,11 @@ class _Join:
         return self._table(f"{name}-links", whole.mapInArrow(verify, "a long, b long"))
 
 
+def least_shared(n: str, other_n: str, percent: int) -> F.Column:
+    """How many tokens two sets of these sizes must share at least to be similar enough."""
+    return F.ceil((F.col(n) + F.col(other_n)) * percent / F.lit(100.0 + percent) - 1e-9)
+
+
 def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -219,26 +239,27 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
     join = _Join(documents, percent, size)
     prints = join.prints()
     filled = prints.filter("node is not null")
-    # One row a node; both keys together spread a large group of equal sets.
-    first = filled.groupBy("node").agg(F.min("id").alias("id"))
-    reps = filled.join(first, ["node", "id"]).dropDuplicates(["node", "id"])
-    reps = join._table("reps", reps.select("id", "node", F.col("n_shingles").alias("n"), "firsts"))
+    reps = join._table("reps", filled.groupBy("node").agg(F.min("id").alias("id")))
 
     def possible(n: str, at: str, other_n: str, other_at: str) -> F.Column:
         """Whether this token can be the first that two sets share: enough tokens must follow it in both."""
-        least = F.ceil((F.col(n) + F.col(other_n)) * percent / F.lit(100.0 + percent) - 1e-9)
+        least = least_shared(n, other_n, percent)
         return (F.col(n) - F.col(at) >= least) & (F.col(other_n) - F.col(other_at) >= least)
 
-    members = reps.select("node", "n", F.posexplode("firsts").alias("at", "token")).withColumn("label", F.col("node"))
-    links, labels = None, None
+    members = join.firsts_of(reps).select("node", "n", F.posexplode("firsts").alias("at", "token")).withColumn("label", F.col("node"))
+    links, labels, sets = None, None, None
     for turn in range(HUB_TURNS + 1):
         # Only groups whose nodes are not all joined yet go on, each with a new first node.
+        # Both uses of a group's rows read one shuffle of them.
+        members = members.repartition("token")
         turned = F.xxhash64("token", F.lit(turn))
         groups = members.groupBy("token").agg(
             F.min(F.col("node").bitwiseXOR(turned)).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")
         )
         groups = groups.filter("low != high").select("token", F.col("hub").bitwiseXOR(turned).alias("hub"), "low")
         members = join._table(f"members-{turn}", members.join(groups, "token"))
+        if sets is None:
+            sets = join.sets_of(reps.join(members.select("node").distinct(), "node"))
         if turn < HUB_TURNS:
             pairs = members.filter("node != hub")
             if labels is not None:
@@ -251,7 +272,7 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
                 (F.col("label") != F.col("label_x")) & possible("n", "at", "n_x", "at_x") & ((F.col("label") == F.col("low")) | (F.col("node") > F.col("node_x")))
             )
             pairs = pairs.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b"))
-        found = join.links(pairs.distinct(), reps, f"turn-{turn}")
+        found = join.links(pairs.distinct(), sets, f"turn-{turn}")
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         labels = joined.select(F.col("id").alias("node"), F.col("component").alias("label"))
