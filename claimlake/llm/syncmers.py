@@ -92,7 +92,7 @@ def next_documents(keys: DataFrame) -> DataFrame:
     whole = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after = firsts.select("_slice", F.coalesce(F.lead("_first").over(slices), F.first("_first").over(whole)).alias("_after"))
     return linked.join(after, "_slice").withColumn("_next", F.coalesce("_next", "_after")).select(
-        *keys.columns, F.col("_next.id").alias("next_id"), F.col("_next.text_hash").alias("next_hash")
+        *keys.columns, F.col("_next.id").alias("next_id"), F.col("_next.text_hash").alias("next_text_hash")
     )
 
 
@@ -114,9 +114,9 @@ def spliced_with_next(documents: DataFrame) -> DataFrame:
     # Both joins below read one shuffle of this table.
     printed = printed.withColumn("fingerprint", fingerprint(F.col("text")))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    following = printed.select(*(F.col(c).alias(f"next_{c}") for c in ("text", "fingerprint")), F.col("id").alias("next_id"), F.col("text_hash").alias("next_hash"))
+    following = printed.select(*(F.col(c).alias(f"next_{c}") for c in printed.columns))
     pieces = (
-        links.join(following, ["next_id", "next_hash"])
+        links.join(following, ["next_id", "next_text_hash"])
         .select("id", "text_hash", "n_chars", F.substring(F.col("next_text"), F.lit(1), half).alias("piece"), "next_fingerprint")
         .withColumn("_n", F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("n_chars")))
         .filter("_n = 1")  # repeated rows of the next document

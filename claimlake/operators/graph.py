@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 from claimlake.sources.catalog import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (taken as
-    undirected). Returns ``id, component``. Raises if labels still change
-    after ``max_rounds`` rounds rather than return partial components.
+    undirected). Returns ``id, component``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
         )
@@ -47,6 +46,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

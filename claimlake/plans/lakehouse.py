@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.cleansing import claim_month
+from claimlake.functions.cleansing import claim_month, trim_spaces
+from claimlake.operators.explode import explode_delimited
 from claimlake.plans import bronze, gold, silver
 from claimlake.sources.catalog import Lakehouse, ensure_checkpoint_dir, overwrite_partitions
 
@@ -318,3 +319,10 @@ def start_compliance(
 FRAUD_EXPORT_BY_MONTH_SQL = f"""
 SELECT *, strftime(ClaimDate, '%Y-%m') AS ClaimMonth FROM ({gold.FRAUD_DETECTION_SQL})
 """
+
+
+def claim_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a diagnosis and a procedure code of each batch claim; empty tokens stay, a NULL list gives none."""
+    codes = [trim_spaces(F.col(c)).alias(c) for c in ("ClaimID", "ICD10Codes", "CPTCodes")]
+    pairs = explode_delimited(bronze.bronze_claims(spark, data_dir).select(*codes), ["ICD10Codes", "CPTCodes"])
+    return pairs.withColumnsRenamed({"ICD10Codes": "ICD10Code", "CPTCodes": "CPTCode"})
