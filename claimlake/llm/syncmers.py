@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.sources.catalog import ensure_checkpoint_dir
-
 SIZE = 128
 #: Stands for a NULL id inside the joins.
 NO_ID = -(1 << 63)
@@ -74,26 +72,16 @@ def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
     return _let(_parts(a), lambda x: _let(_parts(b), lambda y: of(x, y)))
 
 
-def next_documents(keys: DataFrame) -> DataFrame:
-    """For each distinct (id, text_hash), the next one by descending id; after the last comes the first.
+def slice_starts(keys: DataFrame) -> list[tuple[int, int]]:
+    """The smallest (down, text_hash) of each slice of neighbouring documents, in order.
 
-    Ties go by the hash. The rows are dealt to slices of neighbouring ids that
-    a checkpoint fixes; only each slice's first row meets the others'.
+    There are as many slices of about equal size as the session has shuffle
+    partitions, or fewer; only their first keys reach the driver.
     """
-    ensure_checkpoint_dir(keys.sparkSession)
-    order = [F.col("id").desc(), F.col("text_hash").asc()]
-    rows = keys.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    here = Window.partitionBy("_slice").orderBy(*order)
-    key = F.struct("id", "text_hash")
-    linked = rows.withColumn("_next", F.lead(key).over(here))
-    firsts = rows.withColumn("_n", F.row_number().over(here)).filter("_n = 1").select("_slice", key.alias("_first"))
-    # As many rows as there are slices.
-    slices = Window.orderBy("_slice")
-    whole = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = firsts.select("_slice", F.coalesce(F.lead("_first").over(slices), F.first("_first").over(whole)).alias("_after"))
-    return linked.join(after, "_slice").withColumn("_next", F.coalesce("_next", "_after")).select(
-        *keys.columns, F.col("_next.id").alias("next_id"), F.col("_next.text_hash").alias("next_text_hash")
-    )
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = keys.distinct().repartitionByRange(parts, "down", "text_hash")
+    firsts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min(F.struct("down", "text_hash")).alias("first"))
+    return sorted((r["first"]["down"], r["first"]["text_hash"]) for r in firsts.collect())
 
 
 def spliced_with_next(documents: DataFrame) -> DataFrame:
@@ -101,30 +89,42 @@ def spliced_with_next(documents: DataFrame) -> DataFrame:
 
     The spliced text keeps the first half; the last ``floor(n_chars / 2)`` code
     points give way to the first as many (or all) of the next document's, by
-    descending doc_id (NULL last). It shows how fingerprints follow an edit of
-    known size. Rows alike in doc_id and text are one document and get equal
-    results; NULL text counts as empty. Returns doc_id, n_chars, edited_text,
-    fingerprint, edited_fingerprint and next_fingerprint.
+    descending doc_id (NULL last, ties by a hash of the text; after the last
+    comes the first). It shows how fingerprints follow an edit of known size.
+    Rows alike in doc_id and text are one document and get equal results; NULL
+    text counts as empty. Returns doc_id, n_chars, edited_text, fingerprint,
+    edited_fingerprint and next_fingerprint.
+
+    Texts move once: each goes to the slice that its key falls in, and the
+    first of a slice also visits the slice before.
     """
-    printed = (
-        documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("text_hash", F.xxhash64("text"))
-    )
-    links = next_documents(printed.select("id", "text_hash", F.length("text").alias("n_chars")).distinct())
-    # Both joins below read one shuffle of this table.
-    printed = printed.withColumn("fingerprint", fingerprint(F.col("text")))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select(F.bitwise_not("id").alias("down"), F.xxhash64("text").alias("text_hash"), "text")
+    starts = slice_starts(rows.select("down", "text_hash"))
+    count = max(len(starts), 1)
+    known = F.array(*(F.struct(F.lit(a).cast("long").alias("down"), F.lit(b).cast("long").alias("text_hash")) for a, b in starts or [(0, 0)]))
+    key = F.struct("down", "text_hash")
+    own = F.size(F.filter(known, lambda start: start <= key)) - 1
+    home, visit = F.struct(own.alias("slice"), F.lit(False).alias("guest")), F.struct(F.pmod(own - 1, F.lit(count)).alias("slice"), F.lit(True).alias("guest"))
+    placed = rows.withColumn("_place", F.explode(F.when(F.array_contains(known, key), F.array(home, visit)).otherwise(F.array(home))))
+    placed = placed.select("_place.slice", "_place.guest", "down", "text_hash", "text").repartitionById(count, F.col("slice"))
+
+    same = ["guest", "down", "text_hash"]
+    order = Window.partitionBy("slice").orderBy(*same)
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    following = printed.select(*(F.col(c).alias(f"next_{c}") for c in printed.columns))
-    pieces = (
-        links.join(following, ["next_id", "next_text_hash"])
-        .select("id", "text_hash", "n_chars", F.substring(F.col("next_text"), F.lit(1), half).alias("piece"), "next_fingerprint")
-        .withColumn("_n", F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("n_chars")))
-        .filter("_n = 1")  # repeated rows of the next document
-        .drop("_n")
-    )
-    return (
-        printed.join(pieces, ["id", "text_hash"])
-        .withColumn("edited_text", F.concat(F.substring(F.col("text"), F.lit(1), F.col("n_chars") - half), F.col("piece")))
-        .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_text", "fingerprint", "next_fingerprint")
-        .withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
+    ahead = (
+        placed.withColumns({"n_chars": F.length("text"), "fingerprint": fingerprint(F.col("text")), "_key": F.struct(*same)})
+        .withColumns({f"_next_{c}": F.lead(c).over(order) for c in ("_key", "text", "fingerprint")})
+        .withColumn("_next", F.when(F.col("_next__key") != F.col("_key"), F.struct(F.substring(F.col("_next_text"), F.lit(1), half).alias("piece"), F.col("_next_fingerprint").alias("fingerprint"))))
+        .drop("_next_text", "_next_fingerprint", "_next__key", "_key")
+        # Of repeated rows only the last is followed by another document.
+        .withColumn("_next", F.max("_next").over(Window.partitionBy("slice", *same)))
+        .filter("not guest")
     )
+    return ahead.select(
+        F.nullif(F.bitwise_not("down"), F.lit(NO_ID)).alias("doc_id"),
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.concat(F.substring(F.col("text"), F.lit(1), F.col("n_chars") - half), F.col("_next.piece")).alias("edited_text"),
+        "fingerprint",
+        F.col("_next.fingerprint").alias("next_fingerprint"),
+    ).withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
