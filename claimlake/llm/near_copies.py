@@ -14,11 +14,12 @@ candidates a member and no link between groups is missed.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,7 +117,12 @@ class _Join:
 
         def packed(counts: np.ndarray) -> bytes:
             at = np.flatnonzero(counts)
-            return np.concatenate([at, np.minimum(counts[at], 0xFFFFFFFF)]).astype("<u4").tobytes()
+            gaps = np.diff(at, prepend=0)
+            return zlib.compress(np.concatenate([gaps, np.minimum(counts[at], 0xFFFFFFFF)]).astype("<u4").tobytes(), 1)
+
+        def unpacked(held: bytes) -> tuple[np.ndarray, np.ndarray]:
+            gaps, n = np.frombuffer(zlib.decompress(held), "<u4").reshape(2, -1)
+            return np.cumsum(gaps, dtype=np.int64), n
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, counts, none = ["id", "n_shingles", "node", "block", "part", "counts"], np.zeros(1 << ORDER_BITS, np.int64), pa.nulls
@@ -135,7 +141,7 @@ class _Join:
         def add(group: pa.Table) -> pa.Table:
             total = np.zeros(per_block, np.int64)
             for held in group["counts"]:
-                at, n = np.frombuffer(held.as_buffer(), "<u4").reshape(2, -1)
+                at, n = unpacked(held.as_py())
                 total[at] += n
             return pa.table([group["block"][:1], pa.array([0], pa.int32()), pa.array([packed(total)])], names=["block", "part", "counts"])
 
@@ -145,7 +151,7 @@ class _Join:
         for keys in (["block", "part"], ["block"]):
             summed = summed.groupBy(*keys).applyInArrow(add, schema)
         for row in summed.toLocalIterator():
-            at, n = np.frombuffer(row["counts"], "<u4").reshape(2, -1)
+            at, n = unpacked(bytes(row["counts"]))
             self.common[row["block"] * per_block + at] = np.minimum(255, 8 * np.log2(1.0 + n)).astype(np.uint8)
         return found.filter("block is null").select("id", "n_shingles", "node")
 
@@ -250,14 +256,12 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
     links, labels, sets = None, None, None
     for turn in range(HUB_TURNS + 1):
         # Only groups whose nodes are not all joined yet go on, each with a new first node.
-        # Both uses of a group's rows read one shuffle of them.
-        members = members.repartition("token")
-        turned = F.xxhash64("token", F.lit(turn))
-        groups = members.groupBy("token").agg(
-            F.min(F.col("node").bitwiseXOR(turned)).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")
+        turned, group = F.xxhash64("token", F.lit(turn)), Window.partitionBy("token")
+        members = members.withColumns(
+            {"hub": F.min(F.col("node").bitwiseXOR(turned)).over(group), "low": F.min("label").over(group), "high": F.max("label").over(group)}
         )
-        groups = groups.filter("low != high").select("token", F.col("hub").bitwiseXOR(turned).alias("hub"), "low")
-        members = join._table(f"members-{turn}", members.join(groups, "token"))
+        members = members.filter("low != high").withColumn("hub", F.col("hub").bitwiseXOR(turned)).drop("high")
+        members = join._table(f"members-{turn}", members)
         if sets is None:
             sets = join.sets_of(reps.join(members.select("node").distinct(), "node"))
         if turn < HUB_TURNS:
