@@ -1,38 +1,22 @@
 """Previous-row values within a group, balanced under skew.
 
-``lag`` over ``Window.partitionBy(group)`` puts a whole group in one task, so
-a member with a large share of the claims becomes one huge task.
-``lag_in_order`` instead range-partitions the rows on (group, order): a hot
-group spreads over many consecutive partitions. Each partition, sorted, is
-walked once with vectorised pandas; only the first group of a partition can
-continue from the previous partition, so the last row of every partition (at
-most one row per partition) is collected first and handed to the tasks to
-stitch the boundaries. The sorted rows are checkpointed to the shared work
-folder so both passes see the same partitions.
+``lag`` over ``Window.partitionBy(group)`` puts a whole group in one task.
+``lag_in_order`` range-partitions the rows on (group, order) instead, so a hot
+group spreads over many slices, and takes ``lag`` within each slice. The first
+row of a group in a slice gets its values from a small table of the groups'
+last rows in earlier slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from claimlake.sources.catalog import ensure_checkpoint_dir
 
 
-def _same_as_previous(frame: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
-    same = np.ones(len(frame), dtype=bool)
-    same[0] = False
-    for c in cols:
-        v = frame[c].to_numpy(dtype=object)
-        same[1:] &= v[1:] == v[:-1]
-    return same
-
-
 def lag_in_order(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -40,82 +24,26 @@ def lag_in_order(
     value_cols: Sequence[str],
     prefix: str = "prev_",
     partitions: int | None = None,
-    max_group_rows: int | None = 5_000_000,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the previous row of the group.
 
     Rows are ordered by ``order_cols`` (ascending, NULLs first) within each
-    group; the first row of a group gets NULL. Group keys are compared by
-    value, so use non-NULL keys.
-
-    The input is checkpointed once to the shared work folder, then its
-    largest group is measured (one map-side combined count); when
-    no group exceeds ``max_group_rows`` a plain window is used, otherwise the
-    range-partitioned walk. ``max_group_rows=None`` always takes the walk.
+    group; the first row of a group gets NULL. Group keys must not be NULL.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if max_group_rows is not None:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_group_rows:
-            w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-            return df.withColumns({prefix + v: F.lag(v).over(w) for v in value_cols})
-    return _lag_by_range_walk(df, group_cols, order_cols, value_cols, prefix, partitions)
-
-
-def _lag_by_range_walk(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value_cols: Sequence[str],
-    prefix: str,
-    partitions: int | None,
-) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    g, o, vals = list(group_cols), list(order_cols), list(value_cols)
+    g, o = list(group_cols), list(order_cols)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in g + o])
-        .sortWithinPartitions(*[F.col(c) for c in g + o])
-        .checkpoint(eager=True)
-    )
-    # Last row of every partition: at most one row per partition.
-    tails_rows = (
-        ranged.groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.max(F.struct(*[F.col(c) for c in g + o + vals])).alias("t"))
-        .collect()
-    )
-    tails = {
-        r["pid"]: (tuple(r["t"][c] for c in g), tuple(r["t"][c] for c in vals)) for r in tails_rows
-    }
-    value_types = {f.name: f.dataType for f in df.schema.fields}
-    out_schema = StructType(
-        list(ranged.schema.fields) + [StructField(prefix + v, value_types[v], True) for v in vals]
+    order = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(o)]).alias("order")
+    values = F.struct(*value_cols).alias("values")
+    rows = df.repartitionByRange(n, *g, *o).withColumn("__slice", F.spark_partition_id()).checkpoint()
+    here = Window.partitionBy("__slice", *g).orderBy(*o)
+    lagged = rows.withColumn("__previous", F.lag(values).over(here))
+    last = rows.groupBy("__slice", *g).agg(F.max(F.struct(order, values)).alias("__last"))
+    earlier = F.lag("__last.values").over(Window.partitionBy(*g).orderBy("__slice"))
+    # Only groups that cross a slice's border have rows here: fewer than there are slices.
+    carried = last.select("__slice", *g, earlier.alias("__carried")).filter("__carried is not null")
+    previous = F.coalesce("__previous", "__carried")
+    return lagged.join(carried, ["__slice", *g], "left").select(
+        *df.columns, *[previous[v].alias(prefix + v) for v in value_cols]
     )
-    names = [f.name for f in ranged.schema.fields]
-
-    def stitch(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        earlier = [p for p in tails if p < pid]
-        carry = tails[max(earlier)] if earlier else None
-        for frame in batches:
-            if frame.empty:
-                continue
-            frame = frame.reset_index(drop=True)
-            same = _same_as_previous(frame, g)
-            first_key = tuple(frame.loc[0, c] for c in g)
-            out = frame[names].copy()
-            for i, v in enumerate(vals):
-                shifted = frame[v].shift(1).astype(object)
-                shifted[~same] = None
-                if carry is not None and carry[0] == first_key:
-                    shifted.iloc[0] = carry[1][i]
-                out[prefix + v] = shifted
-            last = len(frame) - 1
-            carry = (tuple(frame.loc[last, c] for c in g), tuple(frame.loc[last, v] for v in vals))
-            yield out
-
-    return ranged.mapInPandas(stitch, out_schema)

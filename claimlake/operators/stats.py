@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.sources.catalog import ensure_checkpoint_dir
+
 
 def _pname(p) -> str:
     return str(p).replace(".", "_")
@@ -46,6 +48,9 @@ def nearest_rank_quantiles(
     ranged = counts.repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in g], F.col("__v")).withColumn(
         "__pid", F.spark_partition_id()
     )
+    # Read twice below; the checkpoint keeps every row in its slice.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     slice_w = Window.partitionBy("__pid", *g).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranged.withColumn("__cum", F.sum("__c").over(slice_w))
     slices = ranked.groupBy("__pid", *g).agg(F.sum("__c").alias("__tot"))

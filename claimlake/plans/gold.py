@@ -145,70 +145,64 @@ def provider_kpis_from_raw(spark: SparkSession, data_dir: str, grain: str = "lin
 
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each gold report holds.
-def _gold_ctes() -> str:
-    return (
-        f"lines AS ({silver.CLAIM_LINES_SQL}), members AS ({silver.CLEAN_MEMBERS_SQL}), "
-        f"providers AS ({silver.CLEAN_PROVIDERS_SQL}), diagnosis AS ({silver.CLEAN_DIAGNOSIS_SQL})"
-    )
+# Silver keys are unique, so each name is a look-up in a map from key to name.
+_LAYERS = f"""
+lines AS ({silver.CLAIM_LINES_SQL}),
+member_names AS (SELECT MemberID, Name AS MemberName FROM ({silver.CLEAN_MEMBERS_SQL}) WHERE MemberID IS NOT NULL),
+provider_names AS (SELECT ProviderID, Name AS ProviderName FROM ({silver.CLEAN_PROVIDERS_SQL}) WHERE ProviderID IS NOT NULL),
+code_texts AS (SELECT Code AS ICD10Codes, Description FROM ({silver.CLEAN_DIAGNOSIS_SQL}) WHERE Code IS NOT NULL)
+"""
 
 
-def fraud_detection_sql(grain: str = "line") -> str:
-    same_day = (
-        "count(*) OVER (PARTITION BY f.MemberID, f.ClaimDate)"
-        if grain == "line"
-        else "count(DISTINCT f.ClaimID) OVER (PARTITION BY f.MemberID, f.ClaimDate)"
-    )
+def _fraud_sql(counted: str) -> str:
+    """``counted`` is what a member must have more than one of on a day."""
+    return f"""
+WITH {_LAYERS},
+busy_days AS (SELECT MemberID AS who, ClaimDate AS day FROM lines GROUP BY ALL HAVING count({counted}) > 1),
+named AS (FROM lines LEFT JOIN member_names USING (MemberID) LEFT JOIN provider_names USING (ProviderID)
+          LEFT JOIN code_texts USING (ICD10Codes))
+SELECT ClaimID, MemberID, ifnull(MemberName, '{{na}}') AS MemberName, ProviderID,
+       ifnull(ProviderName, '{{na}}') AS ProviderName, ifnull(ICD10Codes, '{{na}}') AS ICD10Codes,
+       ifnull(Description, '{{na}}') AS DiagnosisDescription, ifnull(Amount, 0) AS Amount, ClaimDate,
+       if(ifnull(Amount, 0) > 10000, '{HIGH_VALUE}',
+          if(EXISTS (FROM busy_days WHERE who IS NOT DISTINCT FROM MemberID AND day IS NOT DISTINCT FROM ClaimDate),
+             '{SAME_DAY}', '{NORMAL}')) AS FraudFlag
+FROM named
+""".replace("{na}", "N/A")
+
+
+FRAUD_DETECTION_SQL = _fraud_sql("*")
+FRAUD_DETECTION_CLAIM_GRAIN_SQL = _fraud_sql("DISTINCT ClaimID")
+
+
+def _report_sql(key: str, names: str, columns: str, source: str = "lines") -> str:
+    """Totals per key of ``source``, then the key's name."""
     return f"""
-WITH {_gold_ctes()}
-SELECT f.ClaimID, f.MemberID, coalesce(m.Name, 'N/A') AS MemberName, f.ProviderID,
-       coalesce(p.Name, 'N/A') AS ProviderName, coalesce(f.ICD10Codes, 'N/A') AS ICD10Codes,
-       coalesce(d.Description, 'N/A') AS DiagnosisDescription, coalesce(f.Amount, 0) AS Amount, f.ClaimDate,
-       CASE WHEN f.Amount > 10000 THEN 'High Value Claim'
-            WHEN {same_day} > 1 THEN 'Duplicate Claim Same Day'
-            ELSE 'Normal' END AS FraudFlag
-FROM lines f
-LEFT JOIN members m ON f.MemberID = m.MemberID
-LEFT JOIN providers p ON f.ProviderID = p.ProviderID
-LEFT JOIN diagnosis d ON f.ICD10Codes = d.Code
+WITH {_LAYERS},
+claims AS (SELECT MemberID, ProviderID, ClaimID, Amount FROM lines),
+member_claims AS (SELECT MemberID, ClaimID, min(Amount) AS Amount FROM lines GROUP BY ALL),
+provider_claims AS (SELECT ProviderID, ClaimID, min(Amount) AS Amount, list(DISTINCT MemberID) AS seen FROM lines GROUP BY ALL),
+totals AS (SELECT {key}, count(*)::BIGINT AS n, sum(Amount) AS total, {columns} FROM {source} GROUP BY {key})
+FROM totals LEFT JOIN {names} USING ({key})
 """
 
 
-FRAUD_DETECTION_SQL = fraud_detection_sql("line")
-FRAUD_DETECTION_CLAIM_GRAIN_SQL = fraud_detection_sql("claim")
+def _compliance_sql(source: str, mean: str) -> str:
+    inner = _report_sql("MemberID", "member_names", f"{mean} AS mean", source)
+    return f"SELECT MemberID, MemberName, n AS ClaimCount, total AS TotalAmount, mean AS AvgClaimAmount FROM ({inner})"
 
-MEMBER_COMPLIANCE_SQL = f"""
-WITH {_gold_ctes()}
-SELECT f.MemberID, m.Name AS MemberName, CAST(count(*) AS BIGINT) AS ClaimCount,
-       sum(f.Amount) AS TotalAmount, avg(f.Amount) AS AvgClaimAmount
-FROM lines f LEFT JOIN members m ON f.MemberID = m.MemberID
-GROUP BY f.MemberID, m.Name
-"""
 
-PROVIDER_KPIS_SQL = f"""
-WITH {_gold_ctes()}
-SELECT f.ProviderID, p.Name AS ProviderName, CAST(count(*) AS BIGINT) AS TotalClaims,
-       avg(f.Amount) AS AvgClaim, sum(f.Amount) AS TotalRevenue,
-       CAST(count(DISTINCT f.MemberID) AS BIGINT) AS UniqueMembers
-FROM lines f LEFT JOIN providers p ON f.ProviderID = p.ProviderID
-GROUP BY f.ProviderID, p.Name
-"""
+def _kpis_sql(source: str, mean: str, members: str) -> str:
+    inner = _report_sql("ProviderID", "provider_names", f"{mean} AS mean, {members}::BIGINT AS members", source)
+    return (
+        "SELECT ProviderID, ProviderName, n AS TotalClaims, mean AS AvgClaim, total AS TotalRevenue, "
+        f"members AS UniqueMembers FROM ({inner})"
+    )
 
-MEMBER_COMPLIANCE_CLAIM_GRAIN_SQL = f"""
-WITH {_gold_ctes()},
-c AS (SELECT MemberID, ClaimID, min(Amount) AS Amount FROM lines GROUP BY MemberID, ClaimID)
-SELECT c.MemberID, m.Name AS MemberName, CAST(count(*) AS BIGINT) AS ClaimCount,
-       sum(c.Amount) AS TotalAmount, sum(c.Amount) / count(*) AS AvgClaimAmount
-FROM c LEFT JOIN members m ON c.MemberID = m.MemberID
-GROUP BY c.MemberID, m.Name
-"""
 
-PROVIDER_KPIS_CLAIM_GRAIN_SQL = f"""
-WITH {_gold_ctes()},
-c AS (SELECT ProviderID, ClaimID, min(Amount) AS Amount FROM lines GROUP BY ProviderID, ClaimID),
-u AS (SELECT ProviderID, count(DISTINCT MemberID) AS UniqueMembers FROM lines GROUP BY ProviderID),
-a AS (SELECT ProviderID, count(*) AS TotalClaims, sum(Amount) AS TotalRevenue FROM c GROUP BY ProviderID)
-SELECT a.ProviderID, p.Name AS ProviderName, CAST(a.TotalClaims AS BIGINT) AS TotalClaims,
-       a.TotalRevenue / a.TotalClaims AS AvgClaim, a.TotalRevenue, CAST(u.UniqueMembers AS BIGINT) AS UniqueMembers
-FROM a JOIN u ON a.ProviderID IS NOT DISTINCT FROM u.ProviderID
-LEFT JOIN providers p ON a.ProviderID = p.ProviderID
-"""
+MEMBER_COMPLIANCE_SQL = _compliance_sql("claims", "avg(Amount)")
+MEMBER_COMPLIANCE_CLAIM_GRAIN_SQL = _compliance_sql("member_claims", "sum(Amount) / count(*)")
+PROVIDER_KPIS_SQL = _kpis_sql("claims", "avg(Amount)", "count(DISTINCT MemberID)")
+PROVIDER_KPIS_CLAIM_GRAIN_SQL = _kpis_sql(
+    "provider_claims", "sum(Amount) / count(*)", "len(list_distinct(flatten(list(seen))))"
+)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cleansing import claim_month, trim_spaces
+from claimlake.operators.dedup import keep_first
 from claimlake.operators.explode import explode_delimited
 from claimlake.plans import bronze, gold, silver
 from claimlake.sources.catalog import Lakehouse, ensure_checkpoint_dir, overwrite_partitions
@@ -256,55 +257,61 @@ def run_lakehouse(
 
 
 # ------------------------------------------------ incremental compliance
+def merge_claim_lines(lake: Lakehouse, claims: DataFrame) -> DataFrame:
+    """Merge the lines of a claims load into ``silver.claim_lines_merged``; it equals the lines of all loads so far."""
+    keys = ["ClaimID", "ICD10Codes"]
+    return lake.upsert(
+        silver.claim_lines(claims), "silver", "claim_lines_merged", keys,
+        combine=lambda rows: keep_first(rows, [*keys, "__bucket"], silver.LINE_ORDER),
+    )
+
+
 def refresh_compliance(lake: Lakehouse, new_claims: DataFrame) -> DataFrame:
     """Append a claims load and refresh only the compliance rows of members it touches.
 
     A member is touched when a claim line of the load belongs to it, or when
     it owned, before the load, a (claim, diagnosis) line the load also
-    carries: a correction can move such a line to another member. That set
-    is fixed (checkpointed) before the append. Only those members' rows are
-    recomputed, from all their claim lines, and only the hash buckets holding
-    them are rewritten in the compliance table (dynamic partition overwrite).
+    carries: a correction can move such a line to another member. Their rows
+    are recomputed from the merged claim lines, and only the hash buckets
+    holding them are rewritten; a bucket without members left is dropped.
     """
     spark = lake.spark
     ensure_checkpoint_dir(spark)
     cleaned = bronze.clean_claims_batch(new_claims)
     new_lines = silver.claim_lines(cleaned)
-    keys = new_lines.select("ClaimID", "ICD10Codes").distinct()
-    old_owners = (
-        silver.claim_lines(lake.read("bronze", "claims"))
-        .join(keys, ["ClaimID", "ICD10Codes"], "left_semi")
-        .select("MemberID")
-    )
+    keys = new_lines.select(F.col("ClaimID").alias("__claim"), F.col("ICD10Codes").alias("__code"))
+    same_line = F.col("ClaimID").eqNullSafe(F.col("__claim")) & F.col("ICD10Codes").eqNullSafe(F.col("__code"))
+    old_owners = lake.read("silver", "claim_lines_merged").join(keys, same_line, "left_semi").select("MemberID")
     touched = new_lines.select("MemberID").unionByName(old_owners).distinct().checkpoint(eager=True)
     lake.append(cleaned, "bronze", "claims")
-    all_lines = silver.claim_lines(lake.read("bronze", "claims"))
+    all_lines = merge_claim_lines(lake, cleaned)
     bucket = F.pmod(F.xxhash64("MemberID"), F.lit(lake.bucket_count("gold", "compliance")))
     touched_ids = touched.select(F.col("MemberID").alias("__touched_id"))
-    lines = all_lines.join(touched_ids, F.col("MemberID").eqNullSafe(F.col("__touched_id")), "left_semi")
+    is_touched = F.col("MemberID").eqNullSafe(F.col("__touched_id"))
+    lines = all_lines.join(touched_ids, is_touched, "left_semi")
     fresh = gold.compliance(lines, lake.read("silver", "members")).withColumn("member_bucket", bucket)
     current = lake.read("gold", "compliance")
     touched_buckets = touched.select(bucket.alias("member_bucket")).distinct()
-    kept = (
-        current.join(touched_buckets, "member_bucket", "left_semi")
-        .join(touched_ids, F.col("MemberID").eqNullSafe(F.col("__touched_id")), "left_anti")
-    )
-    merged = (
-        kept.unionByName(fresh.select(*current.columns)).select(*current.columns)
-        .repartition("member_bucket").checkpoint(eager=True)
-    )
-    overwrite_partitions(merged, lake.table("gold", "compliance"))
+    kept = current.join(touched_buckets, "member_bucket", "left_semi").join(touched_ids, is_touched, "left_anti")
+    merged = kept.unionByName(fresh).select(*current.columns).repartition("member_bucket").checkpoint(eager=True)
+    table = lake.table("gold", "compliance")
+    overwrite_partitions(merged, table)
+    # At most as many rows as there are buckets.
+    for row in touched_buckets.join(merged, "member_bucket", "left_anti").collect():
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (member_bucket = {row['member_bucket']})")
+    spark.catalog.refreshTable(table)
     return lake.read("gold", "compliance").drop("member_bucket")
 
 
 def start_compliance(
     lake: Lakehouse, first_claims: DataFrame, members: DataFrame, buckets: int | None = None
 ) -> DataFrame:
-    """First full build of bronze claims, silver members and the bucketed compliance table."""
-    lake.append(bronze.clean_claims_batch(first_claims), "bronze", "claims")
+    """First full build of bronze claims, merged claim lines, silver members and the bucketed compliance table."""
+    cleaned = bronze.clean_claims_batch(first_claims)
+    lake.append(cleaned, "bronze", "claims")
     lake.create_schema("silver")
     lake.overwrite(members, "silver", "members")
-    lines = silver.claim_lines(lake.read("bronze", "claims"))
+    lines = merge_claim_lines(lake, cleaned)
     n = lake.bucket_count("gold", "compliance", buckets)
     comp = gold.compliance(lines, lake.read("silver", "members")).withColumn(
         "member_bucket", F.pmod(F.xxhash64("MemberID"), F.lit(n))

@@ -259,7 +259,11 @@ class Lakehouse:
             self.spark.sql(f"DROP VIEW IF EXISTS {n}")
 
     def teardown(self) -> list[str]:
-        """Drop every table of the three layers and the namespaces themselves."""
+        """Drop every table of the three layers and the namespaces themselves.
+
+        The lakehouse goes on in a new folder, so stream checkpoints and files
+        left in the old one do not keep later loads from reading every row.
+        """
         dropped = []
         for layer in LAYERS:
             ns = self.namespace(layer)
@@ -273,6 +277,7 @@ class Lakehouse:
                     self.drop_tables([full])
                 dropped.append(full)
             self.spark.sql(f"DROP SCHEMA IF EXISTS {ns} CASCADE")
+        self.root = f"{self.root}-{uuid.uuid4().hex[:12]}"
         return dropped
 
 

@@ -173,7 +173,7 @@ def test_lag_in_order_across_partitions(spark):
     # Made-up rows: one hot group spread over many partitions, plus small groups.
     rows = [("hot", i, f"v{i}") for i in range(500)] + [(f"g{k}", i, f"w{k}_{i}") for k in range(20) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, o int, v string")
-    got = {(r["g"], r["o"]): r["prev_v"] for r in lag_in_order(df, ["g"], ["o"], ["v"], partitions=16, max_group_rows=None).collect()}
+    got = {(r["g"], r["o"]): r["prev_v"] for r in lag_in_order(df, ["g"], ["o"], ["v"], partitions=16).coalesce(3).collect()}
     expected = {}
     for g, o, v in rows:
         expected[(g, o)] = None if o == 0 else (f"v{o - 1}" if g == "hot" else f"w{g[1:]}_{o - 1}")

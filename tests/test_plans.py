@@ -93,17 +93,10 @@ def test_fraud_report_shuffles_claim_lines_once(spark, small_dir):
     assert "ReusedExchange" in final
 
 
-def test_raw_scan_spreads_only_when_under_split(spark):
+def test_raw_scan_adds_no_shuffle(spark):
     from claimlake.sources.catalog import Lakehouse
     from claimlake.sources.raw import read_raw
 
-    lake = Lakehouse.create(spark, "raw_split")
-    folder = lake.location("raw")
-    target = spark.sparkContext.defaultParallelism
-    rows = spark.range(10_000).selectExpr("cast(id as string) AS ClaimID")
-    rows.repartition(target * 2).write.parquet(f"{folder}/many.parquet")
-    rows.coalesce(1).write.parquet(f"{folder}/one.parquet")
-    many = read_raw(spark, folder, "many")._jdf.queryExecution().executedPlan().toString()
-    one = read_raw(spark, folder, "one")._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" not in many
-    assert "RoundRobinPartitioning" in one
+    folder = Lakehouse.create(spark, "raw_split").location("raw")
+    spark.range(10_000).selectExpr("cast(id as string) AS ClaimID").coalesce(1).write.parquet(f"{folder}/one.parquet")
+    assert "Exchange" not in read_raw(spark, folder, "one")._jdf.queryExecution().executedPlan().toString()

@@ -123,3 +123,59 @@ def test_export_by_month_folders_and_rewrite(spark, lake):
     ]
     folders = sorted(f for f in os.listdir(path) if f.startswith("ClaimMonth="))
     assert folders == ["ClaimMonth=2024-01", "ClaimMonth=2024-02", "ClaimMonth=__HIVE_DEFAULT_PARTITION__"]
+
+
+# Made-up claims stream lines: claim, member, date, amount.
+DELIVERIES = {
+    1: [("C1", "M1", "2024-01-05", 10.0)],
+    2: [("C2", "M1", "2024-01-05", 20.0), ("C3", "M2", "2024-01-06", 5.0)],
+    3: [("C3", "M2", "2024-01-06", 7.0), ("C4", "M3", "2024-01-07", 20000.0)],
+}
+
+
+def _deliver(spark, landing, number):
+    rows = [(*r, number) for r in DELIVERIES[number]]
+    ddl = "ClaimID string, MemberID string, ClaimDate string, Amount double, delivery_id long"
+    spark.createDataFrame(rows, ddl).coalesce(1).write.json(f"{landing}/{number}")
+
+
+def test_a_delayed_delivery_adds_its_new_claims(spark, lake):
+    landing = lake.location("landing")
+    _deliver(spark, landing, 1)
+    _deliver(spark, landing, 3)
+    claim_stream.dedup_claims(lake, f"{landing}/*")
+    first = {r.ClaimID: r.FraudFlag for r in claim_stream.same_day_flags(lake, f"{landing}/*").collect()}
+    assert first == {"C1": "Normal", "C3": "Normal", "C4": "High Value Claim"}
+    _deliver(spark, landing, 2)
+    for _ in range(2):  # a restart adds nothing
+        claims = sorted((r.ClaimID, r.delivery_id) for r in claim_stream.dedup_claims(lake, f"{landing}/*").collect())
+        assert claims == [("C1", 1), ("C2", 2), ("C3", 3), ("C4", 3)]
+        flags = {r.ClaimID: r.FraudFlag for r in claim_stream.same_day_flags(lake, f"{landing}/*").collect()}
+        day = "Duplicate Claim Same Day"
+        assert flags == {"C1": day, "C2": day, "C3": "Normal", "C4": "High Value Claim"}
+
+
+def test_ingest_after_teardown_reads_every_row(spark, lake):
+    landing = f"{lake.location()}-landing"
+    _deliver(spark, landing, 2)
+    assert claim_stream.ingest_claim_stream(lake, f"{landing}/*", as_of="2025-01-01").count() == 2
+    spark.sql(f"CREATE VIEW {lake.table('bronze', 'v')} AS SELECT 1 AS x")
+    assert len(lake.teardown()) == 2
+    assert claim_stream.ingest_claim_stream(lake, f"{landing}/*", as_of="2025-01-01").count() == 2
+
+
+def test_a_member_without_lines_left_leaves_compliance(spark, lake):
+    from claimlake.plans import lakehouse
+
+    # Made-up claims; the second load moves the only claim of M2 to M1.
+    names = ["ClaimID", "MemberID", "ProviderID", "ClaimDate", "ServiceDate", "Amount", "Status", "ICD10Codes",
+             "CPTCodes", "ClaimType", "SubmissionChannel", "Notes", "IngestTimeStamp"]
+
+    def load(member, status):
+        row = ("C1", member, "P1", "2024-01-05", "2024-01-04", "10.0", status, "A1", "1", "x", "y", "z", "2024-01-05T00:00:00Z")
+        return spark.createDataFrame([row], ", ".join(f"{n} string" for n in names))
+
+    members = spark.createDataFrame([("M1", "One"), ("M2", "Two")], "MemberID string, Name string")
+    lakehouse.start_compliance(lake, load("M2", "paid"), members, buckets=64)
+    rows = lakehouse.refresh_compliance(lake, load("M1", "paid")).collect()
+    assert [(r.MemberID, r.ClaimCount) for r in rows] == [("M1", 1)]
