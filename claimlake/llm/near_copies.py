@@ -65,11 +65,11 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64((1 << ORDER_BITS) - 1)).astype(np.int64)
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size over the (id, node) pairs given; other pairs may seem to be in it."""
-    key = F.col("id").bitwiseXOR(F.col("node")).bitwiseAND(F.lit(_WANTED_BITS - 1)) + 1  # bitmaps count from 1
+def _bitmap(rows: DataFrame, key: F.Column) -> np.ndarray:
+    """A bitmap of fixed size over the keys of the rows given; other keys may seem to be in it."""
+    key = key.bitwiseAND(F.lit(_WANTED_BITS - 1)) + 1  # bitmaps count from 1
     wanted = np.zeros(_WANTED_BITS // 8, np.uint8)
-    parts = keys.select(F.bitmap_bucket_number(key).alias("part"), F.bitmap_bit_position(key).alias("bit"))
+    parts = rows.select(F.bitmap_bucket_number(key).alias("part"), F.bitmap_bit_position(key).alias("bit"))
     for row in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         held = np.frombuffer(row["bits"], np.uint8)
         wanted[(row["part"] - 1) * len(held) :][: len(held)] = held
@@ -161,7 +161,7 @@ class _Join:
         A bitmap tells the scan which documents are wanted, so that texts
         needn't be moved; a few others may come along.
         """
-        size, bits = self.size, _bitmap(wanted)
+        size, bits = self.size, _bitmap(wanted, F.col("id").bitwiseXOR(F.col("node")))
         kinds = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "longs": pa.list_(pa.int64()), "ints": pa.list_(pa.int32())}[c.split()[1]]) for c in schema.split(", ")])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +193,21 @@ class _Join:
         return self._table("sets", self._scan(reps, "node long, n long, second ints, third ints, tokens binary", row))
 
     def links(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """Those of the distinct pairs (a, b) of nodes that are similar enough."""
+        """Those of the pairs (a, b) of nodes that are similar enough."""
         percent = self.percent
 
         def both(of: DataFrame, *columns: str) -> DataFrame:
+            """The pairs with these columns of both sets; a bitmap keeps most other sets from being moved."""
+            bits, held = _bitmap(of.select(F.explode(F.array("a", "b")).alias("node")), F.col("node")), sets.select("node", *columns)
+
+            def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for b in batches:
+                    bit = b.column(0).to_numpy() & (_WANTED_BITS - 1)
+                    yield b.filter(pa.array((bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
+
+            held = held.mapInArrow(wanted, held.schema)
             for side in ("a", "b"):
-                of = of.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+                of = of.join(held.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
             return of
 
         shared = least_shared("n_a", "n_b", percent)
@@ -209,6 +218,7 @@ class _Join:
             return F.arrays_overlap(a, b)
 
         possible = (shared <= F.col("n_a")) & (shared <= F.col("n_b"))
+        pairs = self._table(f"{name}-pairs", pairs.distinct())
         passed = both(pairs, "n", "second", "third").filter(F.when(possible, overlap("second") & overlap("third")).otherwise(False))
         passed = self._table(f"{name}-passed", passed.select("a", "b").distinct())
 
@@ -252,7 +262,12 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
         least = least_shared(n, other_n, percent)
         return (F.col(n) - F.col(at) >= least) & (F.col(other_n) - F.col(other_at) >= least)
 
-    members = join.firsts_of(reps).select("node", "n", F.posexplode("firsts").alias("at", "token")).withColumn("label", F.col("node"))
+    members = join.firsts_of(reps).select("node", "n", F.posexplode("firsts").alias("at", "token"))
+    # Similar sets are similar in size, so a set must be so to the next smaller or larger one that has the token.
+    by_size = Window.partitionBy("token").orderBy("n")
+    members = members.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+    members = members.filter((F.col("smaller") * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.col("larger") * percent))
+    members = members.drop("smaller", "larger").withColumn("label", F.col("node"))
     links, labels, sets = None, None, None
     for turn in range(HUB_TURNS + 1):
         # Only groups whose nodes are not all joined yet go on, each with a new first node.
@@ -276,7 +291,7 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
                 (F.col("label") != F.col("label_x")) & possible("n", "at", "n_x", "at_x") & ((F.col("label") == F.col("low")) | (F.col("node") > F.col("node_x")))
             )
             pairs = pairs.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b"))
-        found = join.links(pairs.distinct(), sets, f"turn-{turn}")
+        found = join.links(pairs, sets, f"turn-{turn}")
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         labels = joined.select(F.col("id").alias("node"), F.col("component").alias("label"))
