@@ -3,8 +3,8 @@
 A k-mer here is a run of five words. Its inner substrings are its four runs of
 two words; the k-mer is a closed syncmer if the one with the smallest hash is
 the first or the last. That depends on the k-mer alone, so an edit moves only
-the anchors it touches. A fingerprint holds the smallest hashes among a
-text's anchors, from which the share of common anchors of two texts follows.
+the anchors it touches. A fingerprint holds all anchors of a text at their
+positions; two texts are compared by the anchors that match in order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SIZE = 128
 #: Stands for a NULL id inside the joins.
 NO_ID = -(1 << 63)
 _DIGITS = 8
@@ -43,33 +42,99 @@ def anchors(text: Column) -> Column:
     return _let(pairs, chosen)
 
 
-def fingerprint(text: Column, size: int = SIZE) -> Column:
-    """Up to ``size`` smallest distinct anchors as fixed-width hexadecimal text.
+def fingerprint(text: Column) -> Column:
+    """All anchors of a text in order: per k-mer eight hexadecimal digits, or "-" where it is no anchor.
 
-    Equal texts have equal fingerprints. A text without an anchor (under five
-    words, for one) has the hash of the whole text instead.
+    So the n-th item starts at the n-th word. A text without an anchor (under
+    five words, for one) has the hash of the whole text instead.
     """
-    found = _let(F.array_compact(anchors(text)), lambda a: F.when(F.size(a) > 0, a).otherwise(F.array(F.xxhash64(text))))
-    # Unsigned 32-bit parts of the hashes, so that their text sorts as they do.
-    parts = F.transform(found, lambda h: F.shiftrightunsigned(h, 32))
-    least = F.slice(F.sort_array(F.array_distinct(parts)), 1, size)
-    return F.array_join(F.transform(least, lambda h: F.lpad(F.hex(h), _DIGITS, "0")), "")
 
+    def digits(h: Column) -> Column:
+        return F.lpad(F.hex(F.shiftrightunsigned(h, 32)), _DIGITS, "0")
 
-def _parts(print_: Column) -> Column:
-    return F.regexp_extract_all(print_, F.lit(f"(.{{{_DIGITS}}})"))
+    def joined(found: Column) -> Column:
+        items = F.array_join(F.transform(found, lambda h: F.coalesce(digits(h), F.lit("-"))), "")
+        return F.when(F.exists(found, lambda h: h.isNotNull()), items).otherwise(digits(F.xxhash64(text)))
 
+    return _let(anchors(text), joined)
 
-def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
-    """Estimated share of common anchors among all anchors of two texts, from their fingerprints (0 to 1)."""
 
-    def of(x: Column, y: Column) -> Column:
-        return _let(
-            F.slice(F.sort_array(F.array_union(x, y)), 1, size),
-            lambda least: F.size(F.array_intersect(F.array_intersect(x, y), least)) / F.size(least),
+def _numbered(found: Column) -> Column:
+    """The anchors with their repeats told apart: the second "x" becomes "x:1", the third "x:2"."""
+
+    def counted(ordered: Column) -> Column:
+        def is_first(x: Column, i: Column) -> Column:
+            return F.when((i == 0) | (F.get(ordered, i - 1)["x"] != x["x"]), i)
+
+        def group(starts: Column) -> Callable[[Column, Column], Column]:
+            def of(start: Column, k: Column) -> Column:
+                same = F.slice(ordered, start + 1, F.coalesce(F.get(starts, k + 1), F.size(ordered)) - start)
+                return F.transform(same, lambda e, n: F.struct(e["i"].alias("i"), F.when(n == 0, e["x"]).otherwise(F.concat_ws(":", e["x"], n)).alias("x")))
+
+            return of
+
+        return _let(F.array_compact(F.transform(ordered, is_first)), lambda starts: F.flatten(F.transform(starts, group(starts))))
+
+    ordered = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+    numbered = F.transform(F.sort_array(_let(ordered, counted)), lambda e: e["x"])
+    return F.when(F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered)
+
+
+def _longest_chain(ours: Column, theirs: Column) -> Column:
+    """Length of the longest common subsequence of two orders of the same distinct items."""
+
+    def placed(items: Column) -> Column:
+        return F.sort_array(F.transform(items, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+
+    def runs(places: Column) -> Column:
+        """Where stretches that both orders share begin: ``i`` in ours, ``at`` in theirs."""
+        begins = F.transform(places, lambda p, i: F.when((i == 0) | (F.get(places, i - 1)["at"] != p["at"] - 1), p))
+        return F.array_compact(begins)
+
+    def add(chains: Column, run: Column) -> Column:
+        """``chains`` holds, by growing end and length, the longest chain up to each end worth going on from."""
+        before = F.filter(chains, lambda c: c["at"] < run["at"])
+
+        def extended(held: Column) -> Column:
+            length = F.coalesce(F.get(held, F.size(held) - 1)["length"], F.lit(0)) + run["length"]
+            return _let(
+                length,
+                lambda n: F.concat(
+                    held, F.array(F.struct(run["at"].alias("at"), n.alias("length"))), F.filter(chains, lambda c: (c["at"] > run["at"]) & (c["length"] > n))
+                ),
+            )
+
+        return _let(before, extended)
+
+    def longest(begins: Column) -> Column:
+        sized = F.transform(
+            begins, lambda r, k: F.struct(r["at"].alias("at"), (F.coalesce(F.get(begins, k + 1)["i"], F.size(ours)) - r["i"]).alias("length"))
         )
+        none = F.array().cast("array<struct<at:int,length:int>>")
+        return F.aggregate(sized, none, add, lambda chains: F.coalesce(F.get(chains, F.size(chains) - 1)["length"], F.lit(0)))
+
+    def both(x: Column) -> Column:
+        return _let(placed(theirs), lambda y: F.sort_array(F.transform(x, lambda e, k: F.struct(e["i"].alias("i"), F.get(y, k)["i"].alias("at")))))
+
+    general = _let(_let(placed(ours), both), lambda places: _let(runs(places), longest))
+    return F.when(ours == theirs, F.size(ours)).otherwise(general)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two texts that match in order, from their fingerprints (0 to 1).
+
+    The n-th occurrence of an anchor in one text can match the n-th in the
+    other; of these matches the longest chain in the order of both texts counts.
+    """
+
+    def items(print_: Column) -> Column:
+        return _let(F.regexp_extract_all(print_, F.lit(f"([^-]{{{_DIGITS}}})")), _numbered)
+
+    def of(x: Column, y: Column) -> Column:
+        chain = _let(F.array_intersect(x, y), lambda ours: _let(F.array_intersect(y, x), lambda theirs: _longest_chain(ours, theirs)))
+        return _let(chain, lambda n: n / (F.size(x) + F.size(y) - n))
 
-    return _let(_parts(a), lambda x: _let(_parts(b), lambda y: of(x, y)))
+    return _let(items(a), lambda x: _let(items(b), lambda y: of(x, y)))
 
 
 def slice_starts(keys: DataFrame) -> list[tuple[int, int]]:
@@ -113,7 +178,9 @@ def spliced_with_next(documents: DataFrame) -> DataFrame:
     order = Window.partitionBy("slice").orderBy(*same)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     ahead = (
-        placed.withColumns({"n_chars": F.length("text"), "fingerprint": fingerprint(F.col("text")), "_key": F.struct(*same)})
+        # Sorted before the fingerprints are made, so that the sort needn't carry them.
+        placed.sortWithinPartitions("slice", *same)
+        .withColumns({"n_chars": F.length("text"), "fingerprint": fingerprint(F.col("text")), "_key": F.struct(*same)})
         .withColumns({f"_next_{c}": F.lead(c).over(order) for c in ("_key", "text", "fingerprint")})
         .withColumn("_next", F.when(F.col("_next__key") != F.col("_key"), F.struct(F.substring(F.col("_next_text"), F.lit(1), half).alias("piece"), F.col("_next_fingerprint").alias("fingerprint"))))
         .drop("_next_text", "_next_fingerprint", "_next__key", "_key")
