@@ -23,12 +23,16 @@ THRESHOLD = 0.2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|canvas|math|head|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|<[a-zA-Z][^<>]*(?:>|\Z)",
     re.S | re.I,
 )
+# Elements whose content is no text of the page. Markup in the first ones is plain text, the others can hold their like.
+_RAW = frozenset("script style noscript iframe title textarea".split())
+_NESTING = frozenset("template svg object canvas math select".split())
+_TAGS = {tag: re.compile(rf"<(/?){tag}\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>", re.I) for tag in _NESTING}
+_CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _RAW}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟]")
@@ -38,7 +42,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q rp rt ruby s samp small source span strike "
     "strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A head's closing tag may be left out; all that it can hold is known by its own tags.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 # Elements and names that mark text around the article.
 _AROUND = frozenset("nav header footer aside form button dialog menu".split())
 _AROUND_NAMES = frozenset(
@@ -66,6 +71,45 @@ def _is_around(tag: str, attributes: str) -> bool:
     return any(not _AROUND_NAMES.isdisjoint(_WORD.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
+class _Unseen:
+    """Where the elements of a page end whose content is no text of it."""
+
+    def __init__(self, page: str):
+        self.page, self.ends, self.unclosed = page, {}, set()
+
+    def end(self, tag: str, start: int, after: int) -> int:
+        """The end of the element that opens at ``start``. Without a closing tag code and titles end at the next markup, others at once."""
+        if tag in _RAW:
+            closing = None if tag in self.unclosed else _CLOSING[tag].search(self.page, after)
+            if closing:
+                return closing.end()
+            self.unclosed.add(tag)
+        else:
+            if tag not in self.ends:
+                self.ends[tag] = self._pairs(tag)
+            if start in self.ends[tag]:
+                return self.ends[tag][start]
+        if tag not in ("script", "style", "title"):
+            return after
+        following = self.page.find("<", after)
+        return following if following >= 0 else len(self.page)
+
+    def _pairs(self, tag: str) -> dict[int, int]:
+        opened, ends = [], {}
+        for m in _TAGS[tag].finditer(self.page):
+            if not m[1]:
+                if not _is_empty(tag, m[0][:-1]):
+                    opened.append(m.start())
+            elif opened:
+                ends[opened.pop()] = m.end()
+        return ends
+
+
+def _is_empty(tag: str, opening: str) -> bool:
+    """Whether an opening tag closes itself, which only drawings and formulas can."""
+    return tag in ("svg", "math") and opening.endswith("/")
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text outside known surroundings, in order, each with its tag path."""
     stack: list[tuple[str, bool]] = []  # tag, whether it or an element around it is no part of the article
@@ -78,21 +122,25 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 blocks.append((tuple(tag for tag, _ in stack), clean))
             text.clear()
 
-    at = 0
-    for m in _MARKUP.finditer(page):
+    at, unseen = 0, _Unseen(page)
+    while m := _MARKUP.search(page, at):
         if m.start() > at:
             text.append(page[at : m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag:
             continue
-        if tag in _INLINE and not (m[4] and _is_around(tag, m[4])) and not any(t == tag for t, _ in stack):
+        if tag in _RAW or tag in _NESTING:
+            if not m[1] and not _is_empty(tag, m[3]):
+                at = unseen.end(tag, m.start(), at)
+            continue
+        if tag in _INLINE and not (m[3] and _is_around(tag, m[3])) and not any(t == tag for t, _ in stack):
             continue
         if tag == "br":
             text.append(" ")
             continue
         close_block()
-        if m[2]:
+        if m[1]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
@@ -104,8 +152,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 stack.pop()
                 if stack and tag in _ENDED_BY.get(stack[-1][0], ()):
                     stack.pop()
-            if not m[4].endswith("/"):
-                stack.append((tag, bool(stack and stack[-1][1]) or _is_around(tag, m[4])))
+            if not m[3].endswith("/"):
+                stack.append((tag, bool(stack and stack[-1][1]) or _is_around(tag, m[3])))
     text.append(page[at:])
     close_block()
     return blocks
