@@ -3,7 +3,9 @@
 Every text block of a page belongs to the path of block-level tags from the
 root to it. Text length and punctuation are summed per path, smoothed over the
 region the path lies in (its article or main element, else its parent), and
-fused into one score; paths below a share of the best score are dropped. Menus,
+fused into one score; paths below a share of the best score are dropped. On a
+page without article or main, the innermost element around all running text
+takes their place, and all text in it stays, however short its parts. Menus,
 headers, footers, sidebars, notices, adverts, forms and comments are known by
 their tags, roles, classes and ids and take no part.
 """
@@ -51,6 +53,11 @@ _AROUND_NAMES = frozenset(
     "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination "
     "popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+# Elements that can hold an article, and those that are only a part of one.
+_CONTAINERS = frozenset("html body div section".split())
+_PARTS = frozenset("blockquote dd details dl dt figure li ol p pre table tbody tfoot thead tr ul".split())
+# A block of text with at least so many characters and a stop is running text.
+_RUNNING = 80
 # An open element of the key ends when one of its tags begins.
 _ENDED_BY = {
     "li": frozenset(["li"]),
@@ -110,16 +117,16 @@ def _is_empty(tag: str, opening: str) -> bool:
     return tag in ("svg", "math") and opening.endswith("/")
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text outside known surroundings, in order, each with its tag path."""
-    stack: list[tuple[str, bool]] = []  # tag, whether it or an element around it is no part of the article
-    blocks: list[tuple[tuple[str, ...], str]] = []
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """The page's blocks of text outside known surroundings, in order, each with its tag path and where these tags begin."""
+    stack: list[tuple[str, bool, int]] = []  # tag, whether it or an element around it is no part of the article, where it begins
+    blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
     text: list[str] = []
 
     def close_block() -> None:
         if text:
             if not (stack and stack[-1][1]) and (clean := " ".join(html.unescape("".join(text)).split())):
-                blocks.append((tuple(tag for tag, _ in stack), clean))
+                blocks.append((tuple(tag for tag, _, _ in stack), tuple(start for _, _, start in stack), clean))
             text.clear()
 
     at, unseen = 0, _Unseen(page)
@@ -134,7 +141,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if not m[1] and not _is_empty(tag, m[3]):
                 at = unseen.end(tag, m.start(), at)
             continue
-        if tag in _INLINE and not (m[3] and _is_around(tag, m[3])) and not any(t == tag for t, _ in stack):
+        if tag in _INLINE and not (m[3] and _is_around(tag, m[3])) and not any(t == tag for t, _, _ in stack):
             continue
         if tag == "br":
             text.append(" ")
@@ -153,7 +160,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 if stack and tag in _ENDED_BY.get(stack[-1][0], ()):
                     stack.pop()
             if not m[3].endswith("/"):
-                stack.append((tag, bool(stack and stack[-1][1]) or _is_around(tag, m[3])))
+                stack.append((tag, bool(stack and stack[-1][1]) or _is_around(tag, m[3]), m.start()))
     text.append(page[at:])
     close_block()
     return blocks
@@ -167,12 +174,25 @@ def _region(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
+def _around_running_text(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> tuple[int, ...] | None:
+    """The innermost element that holds all running text (all text if none runs); None where an article or main element is."""
+    if not blocks or any(tag in ("article", "main") for path, _, _ in blocks for tag in path):
+        return None
+    running = [b for b in blocks if len(b[2]) >= _RUNNING and _PUNCTUATION.search(b[2])] or blocks
+    path, common, _ = running[0]
+    depth = min(len(at) if tags and tags[-1] in _CONTAINERS else len(at) - 1 for tags, at, _ in running)
+    depth = next((i for i in range(max(depth, 0)) if any(at[i] != common[i] for _, at, _ in running)), max(depth, 0))
+    while depth and path[depth - 1] in _PARTS:
+        depth -= 1
+    return common[:depth]
+
+
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of a page as one line of text; empty for a NULL page or one without text."""
     blocks = text_blocks(page or "")
     length: dict[tuple[str, ...], int] = defaultdict(int)
     stops: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text in blocks:
+    for path, _, text in blocks:
         length[path] += len(text)
         stops[path] += len(_PUNCTUATION.findall(text))
     smooth: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 1])
@@ -182,7 +202,8 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         pooled[1] += stops[path]
     score = {path: (smooth[_region(path)][0] * smooth[_region(path)][1]) ** 0.5 for path in length}
     least = threshold * max(score.values(), default=0)
-    return " ".join(text for path, text in blocks if score[path] >= least)
+    root = _around_running_text(blocks)
+    return " ".join(text for path, at, text in blocks if score[path] >= least or (root is not None and at[: len(root)] == root))
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html", column: str = "text") -> DataFrame:
