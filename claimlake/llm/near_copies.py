@@ -242,20 +242,10 @@ def least_shared(n: str, other_n: str, percent: int) -> F.Column:
     return F.ceil((F.col(n) + F.col(other_n)) * percent / F.lit(100.0 + percent) - 1e-9)
 
 
-def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
-
-    Documents are linked when their sets of ``size``-word shingles have a
-    Jaccard similarity of at least ``percent`` hundredths; component_id is the
-    smallest doc_id reachable by links, itself included. An empty set links
-    with nothing. Rows without an id take part and name no component; rows
-    with equal ids are compared by their own texts. Sets are told apart by 64-bit
-    hashes.
-    """
-    join = _Join(documents, percent, size)
-    prints = join.prints()
-    filled = prints.filter("node is not null")
-    reps = join._table("reps", filled.groupBy("node").agg(F.min("id").alias("id")))
+def _labels(join: _Join, prints: DataFrame) -> DataFrame:
+    """The component (label) of every node that is linked with another."""
+    percent = join.percent
+    reps = join._table("reps", prints.filter("node is not null").groupBy("node").agg(F.min("id").alias("id")))
 
     def possible(n: str, at: str, other_n: str, other_at: str) -> F.Column:
         """Whether this token can be the first that two sets share: enough tokens must follow it in both."""
@@ -296,9 +286,24 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
         joined = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         labels = joined.select(F.col("id").alias("node"), F.col("component").alias("label"))
         members = members.select("token", "node", "n", "at").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return labels
+
+
+def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
+    Documents are linked when their sets of ``size``-word shingles have a
+    Jaccard similarity of at least ``percent`` hundredths; component_id is the
+    smallest doc_id reachable by links, itself included. An empty set links
+    with nothing. Rows without an id take part and name no component; rows
+    with equal ids are compared by their own texts. Sets are told apart by 64-bit
+    hashes.
+    """
+    join = _Join(documents, percent, size)
+    prints = join.prints()
+    labels = _labels(join, prints)
     real = F.nullif("id", F.lit(NO_ID))
-    smallest = filled.groupBy("node").agg(F.min(real).alias("own"))
+    smallest = prints.filter("node is not null").groupBy("node").agg(F.min(real).alias("own"))
     named = smallest.join(labels.withColumnRenamed("label", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     by_component = named.groupBy("component").agg(F.min("own").alias("component_id"))
     named = named.join(by_component, "component").select("node", "component_id")
@@ -307,12 +312,38 @@ def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = S
     )
 
 
+def _with_node(documents: DataFrame, size: int) -> DataFrame:
+    """``documents`` with the columns _id and _node (NULL for a text without words)."""
+    rows = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    at = rows.columns.index("text")
+    schema = T.StructType([*rows.schema.fields, T.StructField("_node", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            nodes = [_node(s) if len(s) else None for s in shingle_sets(b.column(at), size)]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(nodes, pa.int64())], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def without_near_copies(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """``documents`` with one document of each group of near copies: the one with the smallest doc_id.
+    """``documents`` with exactly one row of each group of near copies: the one with the smallest doc_id.
 
-    Documents without words and rows without an id stay. Of rows with the same
-    id, those whose text is in the group that the id names stay.
+    A row without an id stays only if none in its group has one. Each row is
+    judged by its own text, also where ids repeat. Rows without words stay.
     """
-    groups = near_copy_groups(documents, percent, size)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, documents["doc_id"] == F.col("_dropped"), "left_anti")
+    join = _Join(documents, percent, size)
+    prints = join.prints()
+    labels = _labels(join, prints)
+    filled, key = prints.filter("node is not null"), ["_id", "_node"]
+    firsts = filled.groupBy("node").agg(F.min(F.struct((F.col("id") == NO_ID).alias("no_id"), "id")).alias("first"))
+    firsts = firsts.join(labels, "node", "left").groupBy(F.coalesce("label", "node")).agg(F.min(F.struct("first", "node")).alias("kept"))
+    kept = join._table("kept", firsts.select(F.col("kept.first.id").alias("_id"), F.col("kept.node").alias("_node")))
+    rows = filled.groupBy(F.col("id").alias("_id"), F.col("node").alias("_node")).agg(F.count("*").alias("_rows"))
+    dropped = join._table("dropped", rows.join(kept, key, "left_anti").select(key))
+    repeated = join._table("repeated", rows.filter("_rows > 1").join(kept, key, "left_semi").select(key))
+    marked = _with_node(documents, size)
+    rest = marked.join(dropped, key, "left_anti")
+    if not repeated.isEmpty():
+        rest = rest.join(repeated, key, "left_anti").unionByName(marked.join(repeated, key, "left_semi").dropDuplicates(key))
+    return rest.select(*documents.columns)
