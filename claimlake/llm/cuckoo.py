@@ -99,11 +99,15 @@ class CuckooFilter:
         return keys[lost]
 
     def remove(self, keys: np.ndarray) -> None:
-        """Remove keys that were added."""
-        for key in keys.astype(np.uint64):
-            for table in self.layers:
-                prints, a, b = self._places(np.array([key]), len(table))
-                spots = [(int(x), int(s)) for x in (a[0], b[0]) for s in np.flatnonzero(table[x] == prints[0])]
-                if spots:
-                    table[spots[0]] = 0
-                    break
+        """Remove keys that were added.
+
+        An entry that matches in several layers may be another key's in any of
+        them. Such a key stays "maybe present", so that no other one is lost.
+        """
+        places = [self._places(keys, len(table)) for table in self.layers]
+        found = [((t[a] == prints[:, None]) | (t[b] == prints[:, None])).any(axis=1) for t, (prints, a, b) in zip(self.layers, places, strict=True)]
+        sure = np.sum(found, axis=0) == 1
+        for table, (prints, a, b), here in zip(self.layers, places, found, strict=True):
+            for i in np.flatnonzero(here & sure):
+                at = a[i] if (table[a[i]] == prints[i]).any() else b[i]
+                table[at, (table[at] == prints[i]).argmax()] = 0
