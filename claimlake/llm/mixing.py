@@ -77,6 +77,14 @@ def exponent(shares: DataFrame, mix: Mix, total: int) -> float:
     return low if mix.entropy is not None else high
 
 
+def is_taken(epoch: Column, passes: Column, position: Column) -> Column:
+    """Whether a document at a position (0 to 1) of its source's passes is in the mix.
+
+    A full first pass takes every document; only later ones end where rounding may have begun them.
+    """
+    return F.when(epoch == 0, (passes > 1 - 1e-12) | (position < 1)).otherwise(position < 1 - 1e-9)
+
+
 def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Where each document goes in the mix: one row per document and pass that takes it.
 
@@ -124,8 +132,8 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return (
         copies.join(by_cell, copies["_source"].eqNullSafe(by_cell["_s"]) & (copies["epoch"] == by_cell["_e"]) & (copies["_cell"] == by_cell["_c"]))
         .withColumn("_position", position)
-        .filter(F.col("_position") < 1 - 1e-9)
-        .withColumn("block", F.floor(F.col("_position") * blocks).cast("long"))
+        .filter(is_taken(F.col("epoch"), F.col("_passes"), F.col("_position")))
+        .withColumn("block", F.least(F.floor(F.col("_position") * blocks), F.lit(blocks - 1)).cast("long"))
         .withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("_rank", "_id", "_text", "epoch")))
         .select(*KEY, "tokens", "epoch", "block", "place")
     )
