@@ -12,6 +12,9 @@ One module per operator; each takes DataFrames and returns DataFrames:
 * ``quality``      quality classifier on hashed word n-grams
 * ``pages``        main text of web pages by tag-path ratios
 * ``syncmers``     document fingerprints from closed syncmers
+* ``runs``         passages that repeat a few words over and over
+* ``filter_audit`` what document filters remove alone and after one another
+* ``byte_bpe``     byte-level token ids, and texts decoded from them
 
 ``queries`` applies them to the tables of a data folder.
 """

@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import lines, mixing, near_copies, neighbours, packing, pages, quality, roles, syncmers, toxicity
+from claimlake.llm import byte_bpe, filter_audit, lines, mixing, near_copies, neighbours, packing, pages, quality, roles, syncmers, toxicity
 from claimlake.llm.labelled import held_out
 
 #: The end-of-document id, and the tokenizer file in the folder TOKENIZER_DIR.
 END_ID, TOKENIZER_FILE = 2, "word_bpe_49k.json"
+#: The ranks of the byte-level vocabulary, in the same folder.
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +105,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def byte_rank_file(folder: str | None = None) -> bytes:
+    """The byte-level vocabulary's rank file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+        return file.read()
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    ranks = byte_rank_file()
+    encoded = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.token_ids("text", ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded_text("ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in each order in which they can run."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
