@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import struct
 from os.path import commonprefix
 
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are cut before merging; no token crosses a cut.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Bounds of a worker's memory: determinised states, remembered pieces and their longest length.
-MOST_STATES, MOST_PIECES, LONGEST_PIECE = 500_000, 1_000_000, 64
+#: Bounds of a worker's memory: states it keeps, pieces it remembers, and the longest of these. Others are found anew.
+MOST_STATES, MOST_PIECES, LONGEST_PIECE = 400_000, 100_000, 64
 _LONG_TEXT = 1 << 20
 
 
@@ -56,13 +57,15 @@ class _State(dict):
     the bytes after it.
     """
 
-    __slots__ = ("encoder", "guesses")
+    __slots__ = ("encoder", "guesses", "kept")
 
-    def __init__(self, encoder: Encoder, guesses: tuple):
-        self.encoder, self.guesses = encoder, guesses
+    def __init__(self, encoder: Encoder, guesses: tuple, kept: bool):
+        self.encoder, self.guesses, self.kept = encoder, guesses, kept
 
     def __missing__(self, byte: int) -> tuple[tuple[int, ...], _State]:
-        self[byte] = found = self.encoder.step(self.guesses, byte)
+        found = self.encoder.step(self.guesses, byte)
+        if found[1].kept:
+            self[byte] = found
         return found
 
 
@@ -82,10 +85,6 @@ class Encoder:
             self.token_at[node] = rank
         self.histories: dict[int, tuple] = {}
         self.findall, self.finditer = (getattr(regex.compile(SPLIT), name) for name in ("findall", "finditer"))
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all states and pieces found so far."""
         self.states: dict[tuple, _State] = {}
         self.pieces = _Pieces(self)
         self.start = self.state((((), None, 0),))
@@ -93,7 +92,9 @@ class Encoder:
     def state(self, guesses: tuple) -> _State:
         held = self.states.get(guesses)
         if held is None:
-            held = self.states[guesses] = _State(self, guesses)
+            held = _State(self, guesses, kept=len(self.states) < MOST_STATES)
+            if held.kept:
+                self.states[guesses] = held
         return held
 
     def history(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
@@ -168,8 +169,8 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.states) > MOST_STATES or len(self.pieces) > MOST_PIECES:
-            self.forget()
+        if len(self.pieces) > MOST_PIECES:
+            self.pieces.clear()
         pieces = self.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in self.finditer(text))
         return b"".join(map(self.pieces.__getitem__, pieces))
 
@@ -238,7 +239,11 @@ def token_ids(text: Column | str, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder, _ = machines(rank_file)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        gc.disable()  # it would look through all states again and again, and they are never garbage
+        try:
+            return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        finally:
+            gc.enable()
 
     return encode(text)
 

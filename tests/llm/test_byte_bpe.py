@@ -50,12 +50,15 @@ def test_pieces_of_any_bytes_equal_plain_merging(ranks):
         assert encoder.encode_piece(piece) == byte_bpe.merge(piece, encoder.ranks)
 
 
-def test_forgetting_states_changes_no_ids(ranks, monkeypatch):
-    encoder, _ = byte_bpe.machines(ranks)
+def test_full_memory_changes_no_ids(ranks, monkeypatch):
     texts = [t for t in odd_texts()[:300] if t]
-    before = [encoder.encode(t) for t in texts]
+    roomy = byte_bpe.Encoder(byte_bpe.read_ranks(ranks))
+    expected = [roomy.encode(t) for t in texts]
     monkeypatch.setattr(byte_bpe, "MOST_STATES", 10)
-    assert [encoder.encode(t) for t in texts] == before
+    monkeypatch.setattr(byte_bpe, "MOST_PIECES", 10)
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(ranks))
+    assert [encoder.encode(t) for t in texts] == expected
+    assert len(encoder.states) == 10
 
 
 def test_decoding_resumes_inside_characters(ranks):
