@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts are cut before merging; no token crosses a cut.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bounds of a worker's memory: states it keeps, pieces it remembers, and the longest of these. Others are found anew.
-MOST_STATES, MOST_PIECES, LONGEST_PIECE = 400_000, 100_000, 64
+MOST_STATES, MOST_PIECES, LONGEST_PIECE = 200_000, 600_000, 64
 _LONG_TEXT = 1 << 20
 
 
