@@ -161,14 +161,14 @@ WITH {_LAYERS},
 busy_days AS (SELECT MemberID AS who, ClaimDate AS day FROM lines GROUP BY ALL HAVING count({counted}) > 1),
 named AS (FROM lines LEFT JOIN member_names USING (MemberID) LEFT JOIN provider_names USING (ProviderID)
           LEFT JOIN code_texts USING (ICD10Codes))
-SELECT ClaimID, MemberID, ifnull(MemberName, '{{na}}') AS MemberName, ProviderID,
-       ifnull(ProviderName, '{{na}}') AS ProviderName, ifnull(ICD10Codes, '{{na}}') AS ICD10Codes,
-       ifnull(Description, '{{na}}') AS DiagnosisDescription, ifnull(Amount, 0) AS Amount, ClaimDate,
+SELECT ClaimID, MemberID, ifnull(MemberName, 'N/A') AS MemberName, ProviderID,
+       ifnull(ProviderName, 'N/A') AS ProviderName, ifnull(ICD10Codes, 'N/A') AS ICD10Codes,
+       ifnull(Description, 'N/A') AS DiagnosisDescription, ifnull(Amount, 0) AS Amount, ClaimDate,
        if(ifnull(Amount, 0) > 10000, '{HIGH_VALUE}',
           if(EXISTS (FROM busy_days WHERE who IS NOT DISTINCT FROM MemberID AND day IS NOT DISTINCT FROM ClaimDate),
              '{SAME_DAY}', '{NORMAL}')) AS FraudFlag
 FROM named
-""".replace("{na}", "N/A")
+"""
 
 
 FRAUD_DETECTION_SQL = _fraud_sql("*")

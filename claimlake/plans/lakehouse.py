@@ -12,7 +12,9 @@ lines are deduplicated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,43 +46,43 @@ class RawFiles:
 
 # ------------------------------------------------------------- publishing
 def publish(spark: SparkSession, df: DataFrame, layer: str, table: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Replace ``layer.table`` in a lakehouse with ``df`` and return the table as stored."""
+    """Replace ``layer.table`` in the given lakehouse, or in a new one, with ``df`` and return the table as stored."""
     lake = lake or Lakehouse.create(spark, f"{layer}_{table}")
     lake.create_schema(layer)
     return lake.replace(df, layer, table)
 
 
-def clean_members_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_members_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Trim member text fields and keep one row per member id; writes silver.members."""
-    return publish(spark, silver.silver_members(spark, data_dir), "silver", "members")
+    return publish(spark, silver.silver_members(spark, data_dir), "silver", "members", lake)
 
 
-def clean_providers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_providers_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Trim provider fields, one row per provider id (inactive kept); writes silver.providers."""
-    return publish(spark, silver.silver_providers(spark, data_dir), "silver", "providers")
+    return publish(spark, silver.silver_providers(spark, data_dir), "silver", "providers", lake)
 
 
-def clean_diagnosis_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_diagnosis_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Trim codes and descriptions, one description per code; writes silver.diagnosis."""
-    return publish(spark, silver.silver_diagnosis(spark, data_dir), "silver", "diagnosis")
+    return publish(spark, silver.silver_diagnosis(spark, data_dir), "silver", "diagnosis", lake)
 
 
-def provider_specialties_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_specialties_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """One row per non-empty specialty element; writes silver.provider_specialties."""
     df = silver.provider_specialties(silver.silver_providers(spark, data_dir))
-    return publish(spark, df, "silver", "provider_specialties")
+    return publish(spark, df, "silver", "provider_specialties", lake)
 
 
-def provider_locations_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_locations_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """One row per location with any field present; writes silver.provider_locations."""
     df = silver.provider_locations(silver.silver_providers(spark, data_dir))
-    return publish(spark, df, "silver", "provider_locations")
+    return publish(spark, df, "silver", "provider_locations", lake)
 
 
-def provider_names_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_names_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """One row per part of a compound provider name; writes silver.provider_names."""
     df = silver.provider_names(silver.silver_providers(spark, data_dir))
-    return publish(spark, df, "silver", "provider_names")
+    return publish(spark, df, "silver", "provider_names", lake)
 
 
 def provider_names_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +90,15 @@ def provider_names_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.provider_names(silver.silver_providers(spark, data_dir), whole_word=True)
 
 
-def provider_unified_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_unified_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Per provider, name parts x locations x specialties; writes silver.provider_unified."""
     df = silver.provider_unified(silver.silver_providers(spark, data_dir))
-    return publish(spark, df, "silver", "provider_unified")
+    return publish(spark, df, "silver", "provider_unified", lake)
 
 
-def claim_lines_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_lines_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Bronze batch claims as one row per (claim, diagnosis); writes silver.claim_lines."""
-    return publish(spark, silver.silver_claim_lines(spark, data_dir), "silver", "claim_lines")
+    return publish(spark, silver.silver_claim_lines(spark, data_dir), "silver", "claim_lines", lake)
 
 
 def claim_lines_keep_uncoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +116,19 @@ def claim_lines_with_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_claim_lines_with_stream(spark, data_dir)
 
 
-def fraud_detection_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_detection_gold(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every claim line flagged high value, same-day duplicate or normal; writes gold.fraud_detection."""
-    return publish(spark, gold.fraud_detection_from_raw(spark, data_dir), "gold", "fraud_detection")
+    return publish(spark, gold.fraud_detection_from_raw(spark, data_dir), "gold", "fraud_detection", lake)
 
 
-def member_compliance_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_compliance_gold(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Per member: line count, total and mean amount; writes gold.compliance."""
-    return publish(spark, gold.compliance_from_raw(spark, data_dir), "gold", "compliance")
+    return publish(spark, gold.compliance_from_raw(spark, data_dir), "gold", "compliance", lake)
 
 
-def provider_kpis_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_kpis_gold(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Per provider: line count, mean and total amount, distinct members; writes gold.provider_kpis."""
-    return publish(spark, gold.provider_kpis_from_raw(spark, data_dir), "gold", "provider_kpis")
+    return publish(spark, gold.provider_kpis_from_raw(spark, data_dir), "gold", "provider_kpis", lake)
 
 
 def fraud_detection_claim_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +258,90 @@ def run_lakehouse(
     return table_counts(lake)
 
 
+# ------------------------------------------------- reports load by load
+def load_reference_tables(lake: Lakehouse, members: DataFrame, providers: DataFrame, diagnosis: DataFrame) -> None:
+    """Full refresh of the bronze and silver members, providers and diagnoses."""
+    cleaners = [
+        ("members", members, silver.clean_members),
+        ("providers", providers, silver.clean_providers),
+        ("diagnosis", diagnosis, silver.clean_diagnosis),
+    ]
+    for name, rows, clean in cleaners:
+        lake.replace(clean(lake.replace(rows, "bronze", name)), "silver", name)
+
+
+def refresh_reports(lake: Lakehouse, claims: DataFrame) -> DataFrame:
+    """Append a raw claims load and replace the claim lines and gold reports; returns ``report_totals``."""
+    stored = lake.append(bronze.clean_claims_batch(claims), "bronze", "claims")
+    lake.replace(silver.claim_lines(stored), "silver", "claim_lines")
+    build_gold(lake)
+    return report_totals(lake)
+
+
+def report_totals(lake: Lakehouse) -> DataFrame:
+    """Rows and total amount of each gold report, read back by name."""
+    amounts = {"fraud_detection": "Amount", "compliance": "TotalAmount", "provider_kpis": "TotalRevenue"}
+    totals = [
+        lake.read("gold", name).agg(
+            F.lit(f"gold_{name}").alias("table_name"), F.count("*").alias("row_count"), F.sum(amount).alias("total_amount")
+        )
+        for name, amount in amounts.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def reports_over_loads(lake: Lakehouse, loads: Iterable[DataFrame]) -> DataFrame:
+    """Refresh the reports after each claims load; ``gold.report_history`` keeps their totals by number of the load."""
+    for number, claims in enumerate(loads, 1):
+        totals = refresh_reports(lake, claims).select(F.lit(number).alias("load"), "table_name", "row_count", "total_amount")
+        lake.append(totals, "gold", "report_history")
+    return lake.read("gold", "report_history")
+
+
+# ------------------------------------------------- teardown and rebuild
+REPORT_VIEWS = {"vw_compliance": "compliance", "vw_provider_kpis": "provider_kpis"}
+
+
+def drop_lakehouse(lake: Lakehouse) -> list[str]:
+    """Stop the streams that write to a lakehouse, then drop all it holds; fine if it holds little or nothing."""
+    from claimlake.streaming.claim_stream import stop_ingest
+
+    stop_ingest(lake)
+    return lake.teardown()
+
+
+def rebuild_lakehouse(spark: SparkSession, files: RawFiles, name: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Build the lakehouse ``name`` with its report views, tear it down, and build it again from the same files.
+
+    One row per table and view: its rows before the teardown, whether it was
+    gone after it, and its rows now. Whatever the name held before is dropped
+    first.
+    """
+    drop_lakehouse(Lakehouse.named(spark, name))
+    lake = Lakehouse.named(spark, name)
+    run_lakehouse(spark, files, as_of, lake)
+    first = table_counts(lake)
+    for view, table in REPORT_VIEWS.items():
+        rows = lake.create_view("gold", view, table).agg(F.lit(view).alias("table_name"), F.count("*").alias("row_count"))
+        first = first.unionByName(rows)
+    counted = first.collect()  # a row per table
+    drop_lakehouse(lake)
+    left = {r.table_name for r in counted if _readable(lake, r.table_name)}
+    run_lakehouse(spark, files, as_of, Lakehouse.named(spark, name))
+    again = {r.table_name: r.row_count for r in table_counts(Lakehouse.named(spark, name)).collect()}
+    rows = [
+        (r.table_name, "view" if r.table_name in REPORT_VIEWS else "table", r.row_count, r.table_name not in left, again.get(r.table_name))
+        for r in counted
+    ]
+    return spark.createDataFrame(rows, "name string, kind string, rows_first long, dropped boolean, rows_again long")
+
+
+def _readable(lake: Lakehouse, name: str) -> bool:
+    """Whether ``layer_table``, or a report view, can still be read by name."""
+    layer, table = ("gold", name) if name in REPORT_VIEWS else name.split("_", 1)
+    return lake.exists(layer, table)
+
+
 # ------------------------------------------------ incremental compliance
 def merge_claim_lines(lake: Lakehouse, claims: DataFrame) -> DataFrame:
     """Merge the lines of a claims load into ``silver.claim_lines_merged``; it equals the lines of all loads so far."""

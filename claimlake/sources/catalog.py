@@ -21,6 +21,8 @@ LAYERS = ("bronze", "silver", "gold")
 # Table property recording how many hash buckets a bucketed table uses, so a
 # later merge maps keys to the same buckets whatever the session settings.
 BUCKETS_PROPERTY = "claimlake.hash_buckets"
+# Schema property that tells a lakehouse's own schemas from others of the same name.
+OWNER_PROPERTY = "claimlake.lakehouse"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -72,6 +74,8 @@ def _typed_null(dtype) -> F.Column:
 class Lakehouse:
     """A set of layer namespaces and their folders.
 
+    ``Lakehouse.named(spark, name)`` opens the lakehouse of that name, whose
+    tables every session with the same catalog finds again under fixed names.
     ``Lakehouse.create(spark, label)`` makes a fresh, uniquely named lakehouse
     under the work root, so concurrent or repeated jobs never collide and a
     fresh run never sees a stale table or checkpoint.
@@ -85,10 +89,27 @@ class Lakehouse:
     @classmethod
     def create(cls, spark: SparkSession, label: str = "lake", root: str | None = None) -> Lakehouse:
         run = uuid.uuid4().hex[:12]
-        clean = "".join(ch if ch.isalnum() else "_" for ch in label.lower())
+        clean = _identifier(label)
         base = root or work_root(spark)
         return cls(spark, f"{base}/claimlake-{clean}-{run}", f"{clean}_{run}")
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, root: str | None = None) -> Lakehouse:
+        """The lakehouse called ``name``: where the catalog has its schemas, else in a new folder.
+
+        A schema of that name that no lakehouse made is left alone with an error.
+        """
+        lake = cls.create(spark, name, root)
+        lake.prefix = _identifier(name)
+        for layer in LAYERS:
+            schema = lake.namespace(layer)
+            if spark.catalog.databaseExists(schema):
+                described = dict(r[:2] for r in spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
+                if OWNER_PROPERTY not in (described.get("Properties") or ""):
+                    raise ValueError(f"schema {schema} exists and belongs to no lakehouse")
+                lake.root = described["Location"].rstrip("/").rsplit("/", 1)[0]
+        return lake
+
     # -- naming ---------------------------------------------------------
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -100,13 +121,20 @@ class Lakehouse:
         return f"{self.root}/{layer}/{name}"
 
     def location(self, *parts: str) -> str:
-        """A folder under the lakehouse root for checkpoints, landing or exports."""
+        """A folder under the lakehouse root for landing or exports."""
         return "/".join([self.root, *parts])
 
+    def checkpoint(self, name: str) -> str:
+        """A stream's checkpoint folder; it lies in the bronze schema's folder and is dropped with it."""
+        return self.path("bronze", f"_checkpoints/{name}")
+
     # -- namespaces -----------------------------------------------------
     def create_schema(self, layer: str) -> str:
         ns = self.namespace(layer)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ns} LOCATION '{self.root}/{layer}'")
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {ns} LOCATION '{self.root}/{layer}' "
+            f"WITH DBPROPERTIES ('{OWNER_PROPERTY}' = '{self.prefix}')"
+        )
         return ns
 
     def create_layers(self) -> None:
@@ -179,6 +207,11 @@ class Lakehouse:
         self.spark.catalog.refreshTable(full)
         return self.read(layer, name)
 
+    def create_view(self, layer: str, name: str, table: str) -> DataFrame:
+        """Create or replace a view of all rows of a table in the same layer."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(layer, name)} AS SELECT * FROM {self.table(layer, table)}")
+        return self.read(layer, name)
+
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Create the table as a snapshot of ``df`` only when it does not exist yet."""
         if not self.exists(layer, name):
@@ -259,28 +292,33 @@ class Lakehouse:
             self.spark.sql(f"DROP VIEW IF EXISTS {n}")
 
     def teardown(self) -> list[str]:
-        """Drop every table of the three layers and the namespaces themselves.
+        """Drop the views and tables of the three layers, then the schemas; returns the names dropped.
 
-        The lakehouse goes on in a new folder, so stream checkpoints and files
-        left in the old one do not keep later loads from reading every row.
+        Dropping a schema also deletes its folder, with the tables' files and
+        the stream checkpoints. Layers that don't exist are passed over. What
+        is written next goes to a new folder, so it starts from nothing, also
+        through another ``Lakehouse`` of the same name.
         """
         dropped = []
-        for layer in LAYERS:
+        for layer in reversed(LAYERS):
             ns = self.namespace(layer)
             if not self.spark.catalog.databaseExists(ns):
                 continue
-            for t in self.spark.catalog.listTables(ns):
-                full = f"{ns}.{t.name}"
-                if t.tableType == "VIEW" or t.isTemporary:
-                    self.drop_views([full])
-                else:
-                    self.drop_tables([full])
-                dropped.append(full)
+            tables = [t for t in self.spark.catalog.listTables(ns) if not t.isTemporary]
+            views = [f"{ns}.{t.name}" for t in tables if t.tableType == "VIEW"]
+            stored = [f"{ns}.{t.name}" for t in tables if t.tableType != "VIEW"]
+            self.drop_views(views)
+            self.drop_tables(stored)
             self.spark.sql(f"DROP SCHEMA IF EXISTS {ns} CASCADE")
-        self.root = f"{self.root}-{uuid.uuid4().hex[:12]}"
+            dropped += views + stored
+        self.root = f"{self.root.rsplit('-', 1)[0]}-{uuid.uuid4().hex[:12]}"
         return dropped
 
 
+def _identifier(label: str) -> str:
+    return "".join(ch if ch.isascii() and ch.isalnum() else "_" for ch in label.lower())
+
+
 def _reject_type_changes(old: StructType, new: StructType) -> None:
     old_types = {f.name: f.dataType for f in old.fields}
     for f in new.fields:
