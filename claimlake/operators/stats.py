@@ -30,9 +30,12 @@ def nearest_rank_quantiles(
     probs: Sequence[float | str],
     names: Sequence[str] | None = None,
     partitions: int | None = None,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Exact nearest-rank quantiles of ``value_col`` per group.
 
+    With ``count_col``, each row stands for so many rows of its value.
+
     The p-quantile of n values is the smallest value with at least
     ceil(p * n) values at or below it; ``p * n`` is computed in exact decimal
     arithmetic. NULL values are ignored; NULL group keys form a group. Returns
@@ -43,8 +46,9 @@ def nearest_rank_quantiles(
     names = list(names) if names else [f"q_{_pname(p)}" for p in probs]
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(*g, F.col(value_col).alias("__v")).filter(F.col("__v").isNotNull())
-    counts = vals.groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    rows = F.col(count_col) if count_col else F.lit(1)
+    vals = df.select(*g, F.col(value_col).alias("__v"), rows.alias("__c")).filter(F.col("__v").isNotNull())
+    counts = vals.groupBy(*g, "__v").agg(F.sum("__c").alias("__c"))
     ranged = counts.repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in g], F.col("__v")).withColumn(
         "__pid", F.spark_partition_id()
     )

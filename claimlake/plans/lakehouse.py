@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cleansing import claim_month, trim_spaces
+from claimlake.operators.columns import preview
 from claimlake.operators.dedup import keep_first
 from claimlake.operators.explode import explode_delimited
 from claimlake.plans import bronze, gold, silver
@@ -158,33 +159,23 @@ def provider_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- export by month
-def export_by_month(
-    df: DataFrame,
-    path: str,
-    files_per_month: int | None = None,
-    max_records_per_file: int = 5_000_000,
-) -> DataFrame:
+def export_by_month(df: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write rows to ``path`` partitioned by ClaimMonth (``yyyy-MM``; NULL dates get their own folder).
 
-    Rows are hash-distributed on (month, a salt of the row) so each month is
-    spread over ``files_per_month`` writers (by default the session's
-    shuffle-partition count, which is sized to the data), however large the
-    month is, and files are capped at ``max_records_per_file`` rows. The
-    folder is replaced on every write, so rewriting gives the same rows.
+    Rows are dealt out by month and then evened out by measured size: small
+    months share a task and get one file each, large ones get as many files
+    as they need. The folder is replaced on every write, so rewriting gives
+    the same rows.
     """
-    spark = df.sparkSession
-    if files_per_month is None:
-        files_per_month = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn("ClaimMonth", claim_month("ClaimDate"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
     (
-        out.repartition(F.col("ClaimMonth"), salt)
+        out.hint("rebalance", "ClaimMonth")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("ClaimMonth")
         .parquet(path)
     )
-    back = spark.read.schema(out.schema).parquet(path)
+    back = df.sparkSession.read.schema(out.schema).parquet(path)
     return back.select(*out.columns)
 
 
@@ -298,6 +289,37 @@ def reports_over_loads(lake: Lakehouse, loads: Iterable[DataFrame]) -> DataFrame
     return lake.read("gold", "report_history")
 
 
+def preview_reports(lake: Lakehouse, n: int = 20) -> DataFrame:
+    """The ``n`` rows with the largest amounts of each gold report, read back by name."""
+    columns = {
+        "fraud_detection": ("ClaimID", "FraudFlag", "Amount"),
+        "compliance": ("MemberID", "MemberName", "TotalAmount"),
+        "provider_kpis": ("ProviderID", "ProviderName", "TotalRevenue"),
+    }
+    tops = [
+        preview(
+            lake.read("gold", name).select(
+                F.lit(f"gold_{name}").alias("table_name"), F.col(key).alias("id"), F.col(label).alias("label"), F.col(amount).alias("amount")
+            ),
+            n,
+            [F.desc("amount"), "id", "label"],
+        )
+        for name, (key, label, amount) in columns.items()
+    ]
+    return reduce(DataFrame.unionByName, tops)
+
+
+def gold_report_preview(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Build the gold reports and show the twenty largest rows of each."""
+    lake = lake or Lakehouse.create(spark, "preview")
+    load_reference_tables(
+        lake, bronze.bronze_members(spark, data_dir), bronze.bronze_providers(spark, data_dir), bronze.bronze_diagnosis(spark, data_dir)
+    )
+    lake.replace(silver.silver_claim_lines(spark, data_dir), "silver", "claim_lines")
+    build_gold(lake)
+    return preview_reports(lake)
+
+
 # ------------------------------------------------- teardown and rebuild
 REPORT_VIEWS = {"vw_compliance": "compliance", "vw_provider_kpis": "provider_kpis"}
 
@@ -413,6 +435,15 @@ FRAUD_EXPORT_BY_MONTH_SQL = f"""
 SELECT *, strftime(ClaimDate, '%Y-%m') AS ClaimMonth FROM ({gold.FRAUD_DETECTION_SQL})
 """
 
+GOLD_REPORT_PREVIEW_SQL = f"""
+(SELECT 'gold_fraud_detection' AS table_name, ClaimID AS id, FraudFlag AS label, Amount AS amount
+ FROM ({gold.FRAUD_DETECTION_SQL}) ORDER BY amount DESC, id, label LIMIT 20)
+UNION ALL (SELECT 'gold_compliance', MemberID, MemberName, TotalAmount
+ FROM ({gold.MEMBER_COMPLIANCE_SQL}) ORDER BY 4 DESC, 2 NULLS FIRST LIMIT 20)
+UNION ALL (SELECT 'gold_provider_kpis', ProviderID, ProviderName, TotalRevenue
+ FROM ({gold.PROVIDER_KPIS_SQL}) ORDER BY 4 DESC, 2 NULLS FIRST LIMIT 20)
+"""
+
 
 def claim_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a diagnosis and a procedure code of each batch claim; empty tokens stay, a NULL list gives none."""

@@ -19,6 +19,7 @@ from claimlake.operators.stats import nearest_rank_quantiles
 from claimlake.plans import gold, silver
 from claimlake.plans.claims import REPORT_CLAIMS_SQL as _RC
 from claimlake.plans.claims import report_claims_from_raw
+from claimlake.sources.catalog import ensure_checkpoint_dir
 from claimlake.sources.raw import read_raw
 
 STATUS_COLUMNS = [
@@ -270,17 +271,22 @@ def channel_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processing_lag(claims: DataFrame) -> DataFrame:
-    """Per claim month: claims and nearest-rank median / p90 of submit and ingest lags."""
-    c = claims.filter(F.col("ClaimDate").isNotNull()).select(
+    """Per claim month: claims and nearest-rank median / p90 of submit and ingest lags.
+
+    Claims are counted once per month and pair of lags; both lags' quantiles
+    come from this small table.
+    """
+    ensure_checkpoint_dir(claims.sparkSession)
+    c = claims.filter(F.col("ClaimDate").isNotNull()).groupBy(
         claim_month("ClaimDate").alias("ClaimMonth"),
         F.datediff("ClaimDate", "ServiceDate").alias("submit_lag"),
         F.datediff(utc_date("IngestTimeStamp"), "ClaimDate").alias("ingest_lag"),
+    ).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    months = c.groupBy("ClaimMonth").agg(F.sum("n").alias("n_claims"))
+    sub, ing = (
+        nearest_rank_quantiles(c, ["ClaimMonth"], lag, ["0.5", "0.9"], [f"median_{lag}", f"p90_{lag}"], count_col="n").drop("n")
+        for lag in ("submit_lag", "ingest_lag")
     )
-    months = c.groupBy("ClaimMonth").agg(F.count(F.lit(1)).alias("n_claims"))
-    sub = nearest_rank_quantiles(c, ["ClaimMonth"], "submit_lag", ["0.5", "0.9"],
-                                 ["median_submit_lag", "p90_submit_lag"]).drop("n")
-    ing = nearest_rank_quantiles(c, ["ClaimMonth"], "ingest_lag", ["0.5", "0.9"],
-                                 ["median_ingest_lag", "p90_ingest_lag"]).drop("n")
     return (
         months.join(sub, "ClaimMonth", "left")
         .join(ing, "ClaimMonth", "left")

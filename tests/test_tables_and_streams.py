@@ -115,8 +115,8 @@ def test_export_by_month_folders_and_rewrite(spark, lake):
         "ClaimID string, ClaimDate date",
     )
     path = lake.location("export")
-    first = sorted(map(tuple, export_by_month(df, path, files_per_month=2).collect()), key=repr)
-    again = sorted(map(tuple, export_by_month(df, path, files_per_month=2).collect()), key=repr)
+    first = sorted(map(tuple, export_by_month(df, path).collect()), key=repr)
+    again = sorted(map(tuple, export_by_month(df, path).collect()), key=repr)
     assert first == again
     assert sorted((r[0], r[2]) for r in first) == [
         ("C1", "2024-01"), ("C2", "2024-01"), ("C3", "2024-02"), ("C4", None)
