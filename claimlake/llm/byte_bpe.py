@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import re
 import struct
 from os.path import commonprefix
 
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are cut before merging; no token crosses a cut.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same cuts for Python's own, faster module, in texts whose characters both modules class alike.
+FAST_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+_CLASSES = {r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d", r"\s": r"\s"}
 #: Bounds of a worker's memory: states it keeps, pieces it remembers, and the longest of these. Others are found anew.
 MOST_STATES, MOST_PIECES, LONGEST_PIECE = 200_000, 600_000, 64
 _LONG_TEXT = 1 << 20
@@ -49,6 +53,13 @@ def merge(data: bytes, ranks: dict[bytes, int], most: int = 1) -> list[int]:
     return [ranks[p] for p in parts]
 
 
+def classed_apart() -> list[str]:
+    """The characters that only one of the two modules takes for a letter, a number or white space."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    apart = [set(regex.findall(ours, characters)) ^ set(re.findall(fast, characters)) for ours, fast in _CLASSES.items()]
+    return sorted(set.union(*apart))
+
+
 class _State(dict):
     """From a byte to the tokens it settles and the next state, both found when first asked for.
 
@@ -84,7 +95,8 @@ class Encoder:
                 node = self.child.setdefault((node, byte), len(self.child) + 1)
             self.token_at[node] = rank
         self.histories: dict[int, tuple] = {}
-        self.findall, self.finditer = (getattr(regex.compile(SPLIT), name) for name in ("findall", "finditer"))
+        self.split, self.fast_split = regex.compile(SPLIT), re.compile(FAST_SPLIT)
+        self.needs_slow_split = re.compile(f"[{''.join(map(re.escape, classed_apart()))}]").search
         self.states: dict[tuple, _State] = {}
         self.pieces = _Pieces(self)
         self.start = self.state((((), None, 0),))
@@ -163,7 +175,8 @@ class Encoder:
         ids, state = [], self.start
         for byte in piece[:-1]:
             settled, state = state[byte]
-            ids += settled
+            if settled:
+                ids += settled
         ids += self.last_step(state.guesses, piece[-1])
         return ids
 
@@ -171,7 +184,8 @@ class Encoder:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > MOST_PIECES:
             self.pieces.clear()
-        pieces = self.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in self.finditer(text))
+        split = self.split if self.needs_slow_split(text) else self.fast_split
+        pieces = split.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in split.finditer(text))
         return b"".join(map(self.pieces.__getitem__, pieces))
 
 

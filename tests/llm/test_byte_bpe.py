@@ -42,6 +42,15 @@ def test_ids_equal_the_library_and_decode_back(spark, ranks, library):
         assert got[i].back == (text or "")
 
 
+def test_both_splits_cut_alike(ranks):
+    """Every character, in places where its class decides the cuts."""
+    encoder, _ = byte_bpe.machines(ranks)
+    for code in [*range(0xD800), *range(0xE000, 0x110000, 7)]:
+        text = f"a{chr(code)}a1{chr(code)}1!{chr(code)}!{chr(code)} {chr(code)}{chr(code)}x"
+        if not encoder.needs_slow_split(text):
+            assert encoder.fast_split.findall(text) == encoder.split.findall(text)
+
+
 def test_pieces_of_any_bytes_equal_plain_merging(ranks):
     encoder, _ = byte_bpe.machines(ranks)
     pick, tokens = random.Random(6), list(encoder.ranks)
