@@ -54,8 +54,8 @@ def merge(data: bytes, ranks: dict[bytes, int], most: int = 1) -> list[int]:
 
 
 def classed_apart() -> list[str]:
-    """The characters that only one of the two modules takes for a letter, a number or white space."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    """The characters up to U+FFFF that only one of the two modules takes for a letter, a number or white space."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
     apart = [set(regex.findall(ours, characters)) ^ set(re.findall(fast, characters)) for ours, fast in _CLASSES.items()]
     return sorted(set.union(*apart))
 
@@ -96,7 +96,7 @@ class Encoder:
             self.token_at[node] = rank
         self.histories: dict[int, tuple] = {}
         self.split, self.fast_split = regex.compile(SPLIT), re.compile(FAST_SPLIT)
-        self.needs_slow_split = re.compile(f"[{''.join(map(re.escape, classed_apart()))}]").search
+        self.needs_slow_split = re.compile(f"[{''.join(map(re.escape, classed_apart()))}\U00010000-\U0010ffff]").search
         self.states: dict[tuple, _State] = {}
         self.pieces = _Pieces(self)
         self.start = self.state((((), None, 0),))
