@@ -32,7 +32,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 FAST_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 _CLASSES = {r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d", r"\s": r"\s"}
 #: Bounds of a worker's memory: states it keeps, pieces it remembers, and the longest of these. Others are found anew.
-MOST_STATES, MOST_PIECES, LONGEST_PIECE = 200_000, 600_000, 64
+MOST_STATES, MOST_PIECES, LONGEST_PIECE = 200_000, 1_000_000, 64
 _LONG_TEXT = 1 << 20
 
 
