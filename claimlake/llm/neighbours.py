@@ -157,6 +157,28 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def _closest(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest rows of ``x`` for each query, ties to the smaller id: places of query and row, and distance.
+
+    A fast product finds them up to its rounding error. All rows within that
+    error of the k-th are measured exactly, however many tie.
+    """
+    norms, own = (x**2).sum(axis=1), (q**2).sum(axis=1)
+    rough = norms - 2 * q @ x.T
+    rough[ids == q_ids[:, None]] = np.inf
+    last = np.partition(rough, k - 1, axis=1)[:, k - 1] if k < len(x) else np.full(len(q), np.inf)
+    error = 8 * (x.shape[1] + 4) * np.finfo(np.float64).eps * (norms.max() + own)
+    row, near = np.nonzero((rough <= (last + error)[:, None]) & (rough < np.inf))
+    exact = np.zeros(len(row))
+    for lo in range(0, len(row), BLOCK):
+        part = slice(lo, lo + BLOCK)
+        exact[part] = np.sqrt(((x[near[part]] - q[row[part]]) ** 2).sum(axis=1))
+    order = np.lexsort((ids[near], exact, row))
+    row, near, exact = row[order], near[order], exact[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], near[first], exact[first]
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, router: Router, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank (from 1), vec_id, score (Euclidean distance).
 
@@ -198,16 +220,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, router: Router, k: int = 10)
         found: list[tuple[np.ndarray, ...]] = []
         if ask.num_rows and held.num_rows:
             q, x, q_ids, ids = _matrix(ask["vector"]), _matrix(held["vector"]), ask["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-            norms, most = (x**2).sum(axis=1), min(len(x), 2 * k + 2)
+            most = k + len(ids) - len(np.unique(ids))  # an id with several vectors counts once in the end
             for lo in range(0, len(q), _CHUNK):
-                rough = norms - 2 * q[lo : lo + _CHUNK] @ x.T
-                near = np.argpartition(rough, most - 1, axis=1)[:, :most] if most < len(x) else np.tile(np.arange(len(x)), (len(rough), 1))
-                exact = np.sqrt(((x[near] - q[lo : lo + _CHUNK, None, :]) ** 2).sum(axis=2))
-                exact[ids[near] == q_ids[lo : lo + _CHUNK, None]] = np.inf
-                order = np.lexsort((ids[near], exact), axis=1)[:, :k]
-                score, near = np.take_along_axis(exact, order, axis=1), np.take_along_axis(near, order, axis=1)
-                ok = np.isfinite(score)
-                found.append((np.repeat(q_ids[lo : lo + _CHUNK], ok.sum(axis=1)), ids[near][ok], score[ok]))
+                row, near, score = _closest(q[lo : lo + _CHUNK], q_ids[lo : lo + _CHUNK], x, ids, most)
+                found.append((q_ids[lo + row], ids[near], score))
         columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, t) for i, t in enumerate((np.int64, np.int64, np.float64))]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
