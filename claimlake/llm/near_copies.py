@@ -8,7 +8,8 @@ that pass under further orders too, and verifies the rest on the whole sets.
 Documents with equal sets are one node from the start. Inside a token's group
 each node at first meets one node only; all other pairs are formed only between
 nodes that these links have not joined, so a large group of copies costs few
-candidates a member and no link between groups is missed.
+candidates a member and no link between groups is missed. Outlines of the sets,
+of fixed size, keep pairs that cannot be similar enough from being formed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,10 @@ _BLOCKS = 64
 _WANTED_BITS = 1 << 23
 #: Times that the nodes of a group meet only one of them before the pairs still apart are formed.
 HUB_TURNS = 2
+#: Orders by which the groups choose that one.
+HUB_ORDERS = 8
+#: Words of 64 bits in a set's outline.
+_OUTLINE = 16
 NO_ID = -(1 << 63)
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,7 +70,7 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64((1 << ORDER_BITS) - 1)).astype(np.int64)
 
 
-def _bitmap(rows: DataFrame, key: F.Column) -> np.ndarray:
+def _bitmap(rows: DataFrame, key: Column) -> np.ndarray:
     """A bitmap of fixed size over the keys of the rows given; other keys may seem to be in it."""
     key = key.bitwiseAND(F.lit(_WANTED_BITS - 1)) + 1  # bitmaps count from 1
     wanted = np.zeros(_WANTED_BITS // 8, np.uint8)
@@ -85,6 +90,16 @@ def prefix(tokens: np.ndarray, common: np.ndarray, order: int, percent: int = PE
     return tokens[chosen[np.argsort(ranks[chosen])]]
 
 
+def outline(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each of 1024 shares of all tokens: whether the set has an odd number of them.
+
+    Each token that only one of two sets has turns one bit, so outlines never
+    differ in more bits than the sets do in tokens.
+    """
+    odd = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=64 * _OUTLINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _node(tokens: np.ndarray) -> int:
     """A set's 64-bit identity."""
     return int(mix(mix(tokens, 97).sum(keepdims=True) + np.uint64(len(tokens)), 98).view(np.int64)[0])
@@ -184,13 +199,13 @@ class _Join:
         return self._scan(reps, "node long, n long, firsts longs", lambda s: (prefix(s, common, 1, percent).view(np.int64),))
 
     def sets_of(self, reps: DataFrame) -> DataFrame:
-        """The whole sets, with their first tokens under two more orders."""
+        """The whole sets, with their outlines and their first tokens under two more orders."""
         common, percent = self.common, self.percent
 
         def row(s: np.ndarray) -> tuple:
-            return (*((prefix(s, common, k, percent) >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (2, 3)), s.tobytes())
+            return (*((prefix(s, common, k, percent) >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (2, 3)), outline(s), s.tobytes())
 
-        return self._table("sets", self._scan(reps, "node long, n long, second ints, third ints, tokens binary", row))
+        return self._table("sets", self._scan(reps, "node long, n long, second ints, third ints, outline longs, tokens binary", row))
 
     def links(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those of the pairs (a, b) of nodes that are similar enough."""
@@ -210,16 +225,16 @@ class _Join:
                 of = of.join(held.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
             return of
 
-        shared = least_shared("n_a", "n_b", percent)
+        shared = least_shared(F.col("n_a"), F.col("n_b"), percent)
 
-        def overlap(order: str) -> F.Column:
+        def overlap(order: str) -> Column:
             """Whether the sets share a token early enough under an order for the similarity to be reached."""
             a, b = (F.slice(f"{order}_{x}", F.lit(1), (F.col(f"n_{x}") - shared + 1).cast("int")) for x in ("a", "b"))
             return F.arrays_overlap(a, b)
 
-        possible = (shared <= F.col("n_a")) & (shared <= F.col("n_b"))
+        possible = (shared <= F.col("n_a")) & (shared <= F.col("n_b")) & outlines_allow("a", "b", percent)
         pairs = self._table(f"{name}-pairs", pairs.distinct())
-        passed = both(pairs, "n", "second", "third").filter(F.when(possible, overlap("second") & overlap("third")).otherwise(False))
+        passed = both(pairs, "n", "outline", "second", "third").filter(F.when(possible, overlap("second") & overlap("third")).otherwise(False))
         passed = self._table(f"{name}-passed", passed.select("a", "b").distinct())
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,31 +252,34 @@ class _Join:
         return self._table(f"{name}-links", whole.mapInArrow(verify, "a long, b long"))
 
 
-def least_shared(n: str, other_n: str, percent: int) -> F.Column:
+def least_shared(n: Column, other_n: Column, percent: int) -> Column:
     """How many tokens two sets of these sizes must share at least to be similar enough."""
-    return F.ceil((F.col(n) + F.col(other_n)) * percent / F.lit(100.0 + percent) - 1e-9)
+    return F.ceil((n + other_n) * percent / F.lit(100.0 + percent) - 1e-9)
+
+
+def outlines_allow(a: str, b: str, percent: int) -> Column:
+    """Whether the outlines differ in no more bits than similar sets of these sizes (columns outline_a, n_a and so on) can."""
+    differing = sum(F.bit_count(F.col(f"outline_{a}")[i].bitwiseXOR(F.col(f"outline_{b}")[i])) for i in range(_OUTLINE))
+    n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
+    return differing <= n_a + n_b - 2 * least_shared(n_a, n_b, percent)
 
 
 def _labels(join: _Join, prints: DataFrame) -> DataFrame:
     """The component (label) of every node that is linked with another."""
     percent = join.percent
     reps = join._table("reps", prints.filter("node is not null").groupBy("node").agg(F.min("id").alias("id")))
-
-    def possible(n: str, at: str, other_n: str, other_at: str) -> F.Column:
-        """Whether this token can be the first that two sets share: enough tokens must follow it in both."""
-        least = least_shared(n, other_n, percent)
-        return (F.col(n) - F.col(at) >= least) & (F.col(other_n) - F.col(other_at) >= least)
-
     members = join.firsts_of(reps).select("node", "n", F.posexplode("firsts").alias("at", "token"))
     # Similar sets are similar in size, so a set must be so to the next smaller or larger one that has the token.
-    by_size = Window.partitionBy("token").orderBy("n")
-    members = members.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
-    members = members.filter((F.col("smaller") * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.col("larger") * percent))
-    members = members.drop("smaller", "larger").withColumn("label", F.col("node"))
+    # Enough tokens must follow this one for the set to be similar to the smallest of these.
+    by_size, n = Window.partitionBy("token").orderBy("n"), F.col("n")
+    members = members.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size), "smallest": F.first("n").over(by_size)})
+    members = members.filter((F.col("smaller") * 100 >= n * percent) | (n * 100 >= F.col("larger") * percent))
+    members = members.filter(n - F.col("at") >= least_shared(n, F.greatest("smallest", n * percent / 100), percent))
+    members = members.drop("smaller", "larger", "smallest").withColumn("label", F.col("node"))
     links, labels, sets = None, None, None
     for turn in range(HUB_TURNS + 1):
-        # Only groups whose nodes are not all joined yet go on, each with a new first node.
-        turned, group = F.xxhash64("token", F.lit(turn)), Window.partitionBy("token")
+        # Only groups whose nodes are not all joined yet go on. They choose their first nodes by a few orders, so that copies meet few others.
+        turned, group = F.xxhash64(F.pmod("token", F.lit(HUB_ORDERS)), F.lit(turn)), Window.partitionBy("token")
         members = members.withColumns(
             {"hub": F.min(F.col("node").bitwiseXOR(turned)).over(group), "low": F.min("label").over(group), "high": F.max("label").over(group)}
         )
@@ -276,11 +294,7 @@ def _labels(join: _Join, prints: DataFrame) -> DataFrame:
                 pairs = pairs.join(hubs, "hub", "left").filter(F.col("label") != F.coalesce("hub_label", "hub"))
             pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
         else:
-            apart = members.filter("label != low").select("token", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "at", "label")))
-            pairs = apart.join(members, "token").filter(
-                (F.col("label") != F.col("label_x")) & possible("n", "at", "n_x", "at_x") & ((F.col("label") == F.col("low")) | (F.col("node") > F.col("node_x")))
-            )
-            pairs = pairs.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b"))
+            pairs = _pairs_apart(members.join(sets.select("node", "outline"), "node"), percent)
         found = join.links(pairs, sets, f"turn-{turn}")
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -289,6 +303,19 @@ def _labels(join: _Join, prints: DataFrame) -> DataFrame:
     return labels
 
 
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes in a token's group that have different labels and may be similar, as far as sizes, places and outlines tell."""
+    columns = ["node", "n", "at", "label", "outline"]
+    x = members.filter("label != low").select("token", *(F.col(c).alias(f"{c}_x") for c in columns))
+    y = members.select("token", "low", *(F.col(c).alias(f"{c}_y") for c in columns))
+    least = least_shared(F.col("n_x"), F.col("n_y"), percent)
+    # The token can be the first that both share only if enough tokens follow it in both.
+    possible = (F.col("n_x") - F.col("at_x") >= least) & (F.col("n_y") - F.col("at_y") >= least)
+    once = (F.col("label_y") == F.col("low")) | (F.col("node_y") > F.col("node_x"))
+    pairs = x.join(y, "token").filter((F.col("label_x") != F.col("label_y")) & once & possible & outlines_allow("x", "y", percent))
+    return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
+
+
 def near_copy_groups(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
