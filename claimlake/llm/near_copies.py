@@ -36,8 +36,6 @@ _BLOCKS = 64
 _WANTED_BITS = 1 << 23
 #: Times that the nodes of a group meet only one of them before the pairs still apart are formed.
 HUB_TURNS = 2
-#: Orders by which the groups choose that one.
-HUB_ORDERS = 8
 #: Words of 64 bits in a set's outline.
 _OUTLINE = 16
 NO_ID = -(1 << 63)
@@ -278,8 +276,9 @@ def _labels(join: _Join, prints: DataFrame) -> DataFrame:
     members = members.drop("smaller", "larger", "smallest").withColumn("label", F.col("node"))
     links, labels, sets = None, None, None
     for turn in range(HUB_TURNS + 1):
-        # Only groups whose nodes are not all joined yet go on. They choose their first nodes by a few orders, so that copies meet few others.
-        turned, group = F.xxhash64(F.pmod("token", F.lit(HUB_ORDERS)), F.lit(turn)), Window.partitionBy("token")
+        # Only groups whose nodes are not all joined yet go on. All choose their first node by one order at first, so that copies
+        # mostly meet the same one; what is still apart then meets a different one in each group.
+        turned, group = F.xxhash64(*(["token"] if turn else []), F.lit(turn)), Window.partitionBy("token")
         members = members.withColumns(
             {"hub": F.min(F.col("node").bitwiseXOR(turned)).over(group), "low": F.min("label").over(group), "high": F.max("label").over(group)}
         )
