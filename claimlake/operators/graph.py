@@ -28,22 +28,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     while True:
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
+        # The label of the round before comes along, so that changes show without another join.
+        best = labels.withColumn("old", F.col("label")).unionByName(offered)
+        best = best.groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = best.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
         jumped = best.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce("label_of_label", F.col("label"))).alias("label")
+            "id", F.least(F.col("label"), F.coalesce("label_of_label", F.col("label"))).alias("label"), "old"
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        changed = not jumped.filter(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.drop("old")
+        if not changed:
             break
     return labels.withColumnRenamed("label", "component")
