@@ -1,13 +1,14 @@
 """Approximate aggregates that stay cheap for the largest groups.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna percentiles keep a small,
-fixed-size sketch per group and merge partial sketches map-side, so a
-provider billed on a large share of claims costs no more memory than a
-small one.
+HyperLogLog distinct counts and Greenwald-Khanna percentiles keep a sketch of
+bounded size per group and merge partial sketches map-side, so a provider
+billed on a large share of claims costs little memory, and a small one less.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +17,21 @@ from claimlake.plans.reports import coded_lines
 
 
 def members_per_provider(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact claim count and HyperLogLog++ distinct-member estimate per provider."""
+    """Exact claim count and HyperLogLog distinct-member estimate per provider, with relative deviation ``rsd``.
+
+    A sketch starts as a list of the few members seen and takes its full size
+    only for providers with thousands, so many small providers need little
+    memory and shuffle.
+    """
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches pass over '' but not over its hash; NULL is left out.
+    member = F.when(F.col("MemberID").isNotNull(), F.xxhash64("MemberID"))
     return (
         claims.filter(F.col("ProviderID").isNotNull())
         .groupBy("ProviderID")
         .agg(
             F.count(F.lit(1)).alias("n_claims"),
-            F.approx_count_distinct("MemberID", rsd).alias("approx_members"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(member, registers)).alias("approx_members"),
         )
     )
 

@@ -117,6 +117,12 @@ def test_approx_quantiles_rank_bounds(spark, odd_dir):
             assert below <= p * n + 0.01 * n
 
 
+def test_small_providers_keep_a_list_of_members_not_a_full_sketch(spark):
+    rows = [(f"P{p}", f"M{p}-{m}") for p in range(40) for m in range(99)] * 2 + [(f"P{p}", m) for p in range(40) for m in ("", None)]
+    got = approx.members_per_provider(spark.createDataFrame(rows, "ProviderID string, MemberID string")).collect()
+    assert {(r.n_claims, r.approx_members) for r in got} == {(200, 100)}  # registers would let some members collide
+
+
 def test_approx_members_error(spark, odd_dir):
     claims = report_claims_from_raw(spark, odd_dir)
     exact = {
