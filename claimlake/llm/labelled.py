@@ -1,4 +1,4 @@
-"""Labelled documents for the classifiers: the held-out split and a bounded training sample."""
+"""Labelled documents for the classifiers: the held-out split, all texts to learn from, and a bounded sample of them."""
 
 from __future__ import annotations
 
@@ -14,6 +14,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
+def _sure_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``_id``, ``_label`` and ``_order`` (a hash of the id) of documents outside the held-out third with one clear label."""
+    return (
+        labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
+        .filter(F.col("_label").isin(0, 1) & ~held_out(F.col("_id")))
+        .groupBy("_id")
+        .agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
+        .filter("_label = _most")
+        .select("_id", "_label", F.xxhash64("_id").alias("_order"))
+    )
+
+
+def training_texts(documents: DataFrame, labels: DataFrame, label: str, share_rows: int = 4000) -> DataFrame:
+    """Every labelled text outside the held-out third, whole, as rows of ``text, label, lang``.
+
+    The rows are dealt over partitions of about ``share_rows`` by a hash of
+    their id. Documents without a label or labelled both ways are left out.
+    """
+    sure = _sure_labels(labels, label)
+    shares = max(-(-sure.count() // share_rows), 1)
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    rows = (
+        documents.filter(~held_out(F.col("doc_id")) & F.col("text").isNotNull())
+        .select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), lang.cast("string").alias("_lang"))
+        .join(sure, "_id")
+        .repartition(shares, "_order")
+        .sortWithinPartitions("_order", "_id", F.xxhash64("_text"))
+    )
+    return rows.select(F.col("_text").alias("text"), F.col("_label").alias("label"), F.col("_lang").alias("lang"))
+
+
 def training_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int
 ) -> pa.Table:
@@ -25,14 +56,7 @@ def training_sample(
     out. The two bounds keep the sample small enough for one machine whatever
     the size of the corpus; scoring covers every document.
     """
-    sure = (
-        labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
-        .filter(F.col("_label").isin(0, 1) & ~held_out(F.col("_id")))
-        .groupBy("_id")
-        .agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
-        .filter("_label = _most")
-        .select("_id", "_label", F.xxhash64("_id").alias("_order"))
-    )
+    sure = _sure_labels(labels, label)
     each = [sure.filter(F.col("_label") == value).orderBy("_order", "_id").limit(max_rows // 2) for value in (0, 1)]
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     rows = (

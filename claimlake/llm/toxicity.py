@@ -3,23 +3,27 @@
 A word's embedding joins one row from each of two hashed tables, so two words
 share it only if both hashes collide. Filters one, two and three words wide
 slide over the whole text; the largest response of each filter feeds a
-logistic layer. The network is trained in numpy. Thresholds are then
-calibrated per language on the training texts; the language never enters a
-score.
+logistic layer. It learns from every labelled text: each task trains a copy of
+the network on its share of them, and the copies are averaged after each pass.
+Thresholds are then calibrated per language on all of these texts; the
+language never enters a score.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlake.llm.labelled import training_sample
+from claimlake.llm.labelled import training_texts
 from claimlake.llm.text_hash import text_slices, words
+from claimlake.sources.catalog import ensure_checkpoint_dir
 
 HASH_BITS = 18
 DIMENSIONS = 4
@@ -27,6 +31,12 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 #: Bytes of text scored at once, so that the responses stay in the processor's cache.
 SCORED_BYTES = 1 << 17
+#: Thresholds are multiples of one part in this many.
+THRESHOLD_STEPS = 10_000
+#: A language needs this many toxic training texts for a threshold of its own.
+LEAST_TOXIC = 20
+#: Copies are averaged in whole multiples of 1 / AVERAGED_PARTS, whose sums are the same in any order.
+AVERAGED_PARTS = 1 << 32
 
 
 @dataclass
@@ -72,16 +82,35 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _new_model(rows: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
-    """Random filters; the first dimension of each table starts as the log-odds of its words' texts."""
+def _text_rows(texts: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    """The word rows of each text."""
+    rows: list[np.ndarray] = []
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        for _, _, data, offsets in text_slices(chunk):
+            ids, at = _word_rows(data, offsets)
+            rows += [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    return rows
+
+
+def _count_texts(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How many texts of either label have each row of either table: side x label x row."""
+    counts = np.zeros((2, 2, 1 << HASH_BITS))
+    for r, y in zip(rows, labels, strict=True):
+        for side in (0, 1):
+            counts[side, int(y), np.unique(r[:, side])] += 1
+    return counts
+
+
+def _new_model(counts: np.ndarray, total: np.ndarray) -> ToxicityModel:
+    """Random filters; the first dimension of each table starts as the log-odds of its words' texts.
+
+    ``total`` has the number of texts of either label.
+    """
     random, tables = np.random.default_rng(11), []
     for side in (0, 1):
-        counts = np.zeros((2, 1 << HASH_BITS))
-        for r, y in zip(rows, labels, strict=True):
-            counts[int(y), np.unique(r[:, side])] += 1
-        total = np.array([(labels == 0).sum(), (labels == 1).sum()])[:, None]
-        odds = np.log((counts[1] + 0.5) / (total[1] + 1)) - np.log((counts[0] + 0.5) / (total[0] + 1))
-        odds *= counts.sum(axis=0) >= 3  # too few texts to tell
+        clean, toxic = counts[side]
+        odds = np.log((toxic + 0.5) / (total[1] + 1)) - np.log((clean + 0.5) / (total[0] + 1))
+        odds *= clean + toxic >= 3  # too few texts to tell
         table = random.normal(0, 0.05, (1 << HASH_BITS, DIMENSIONS)).astype(np.float32)
         table[:, 0] = np.clip(odds, -3, 3) / 3
         tables.append(table)
@@ -92,80 +121,97 @@ def _new_model(rows: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel((tables[0], tables[1]), filters, shifts, random.normal(0.3, 0.1, len(WIDTHS) * FILTERS).astype(np.float32), 0.0)
 
 
+def _arrays(model: ToxicityModel) -> list[np.ndarray]:
+    """All that is learned but the bias."""
+    return [*model.tables, *model.filters.values(), *model.shifts.values(), model.weights]
+
+
+def _learn(
+    model: ToxicityModel, grown: list[np.ndarray], rows: list[np.ndarray], labels: np.ndarray, total: np.ndarray, seed: int, rate: float
+) -> None:
+    """One pass over the texts by AdaGrad, one text at a time, changing the model in place.
+
+    ``grown`` has the summed squares of the gradients: for each of the model's
+    arrays, then for the bias. Both labels weigh the same by their ``total``.
+    """
+    sums = {id(a): g for a, g in zip(_arrays(model), grown, strict=False)}
+
+    def step(array: np.ndarray, at, gradient: np.ndarray) -> None:
+        sums[id(array)][at] += gradient**2
+        array[at] -= rate * gradient / np.sqrt(sums[id(array)][at])
+
+    order, share = np.random.default_rng(seed).permutation(len(rows)), 0.5 * total.sum() / total
+    for i in order:
+        r = rows[i]
+        if not len(r):
+            continue
+        embedded, left = _embed(model, r), np.arange(len(r), 0, -1)
+        best, pooled = {}, []
+        for w in WIDTHS:
+            out = _responses(model, embedded, left, w)
+            best[w] = out.argmax(axis=1)
+            pooled.append(np.maximum(out[np.arange(FILTERS), best[w]], 0))
+        p = np.concatenate(pooled)
+        error = float((_sigmoid(p @ model.weights + model.bias) - labels[i]) * share[int(labels[i])])
+        back = error * model.weights * (p > 0)
+        step(model.weights, slice(None), error * p)
+        grown[-1] += error**2
+        model.bias -= rate * error / float(grown[-1][0]) ** 0.5
+        places, parts = [], []
+        for j, w in enumerate(WIDTHS):
+            g = back[j * FILTERS : (j + 1) * FILTERS]
+            step(model.shifts[w], slice(None), g)
+            # Where each filter lay; what reached past the text's end was zero and learns nothing.
+            place = best[w] + np.arange(w)[:, None]
+            inside = (place < len(r)) & (g != 0)
+            place = np.minimum(place, len(r) - 1)
+            places.append(place[inside])
+            parts.append((model.filters[w].transpose(0, 2, 1) * g[:, None])[inside])
+            step(model.filters[w], slice(None), (embedded[:, place] * (g * inside)).transpose(1, 0, 2))
+        place, part = r[np.concatenate(places)], np.concatenate(parts)
+        for side in (0, 1):
+            at, group = np.unique(place[:, side], return_inverse=True)
+            summed = np.zeros((len(at), DIMENSIONS), np.float32)
+            np.add.at(summed, group, part[:, side * DIMENSIONS : (side + 1) * DIMENSIONS])
+            step(model.tables[side], at, summed)
+
+
+def _no_gradients(model: ToxicityModel) -> list[np.ndarray]:
+    return [np.full_like(a, 1e-2) for a in _arrays(model)] + [np.full(1, 1e-2)]
+
+
 def train(sample: pa.Table, epochs: int = 5, rate: float = 0.1) -> ToxicityModel:
-    """Learn from ``text, label, lang`` rows by AdaGrad, one text at a time.
+    """Learn from a table of ``text, label, lang`` rows on this machine; ``fit`` does so for tables of any size.
 
     Without both labels every text scores 0.5 and none is called toxic.
     """
-    labels = sample["label"].to_numpy()
-    rows: list[np.ndarray] = []
-    for chunk in sample["text"].chunks:
-        for _, _, data, offsets in text_slices(chunk):
-            ids, at = _word_rows(data, offsets)
-            rows += [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-    model = _new_model(rows, labels)
-    if len(set(labels.tolist())) < 2:
+    labels, rows = sample["label"].to_numpy(), _text_rows(sample["text"])
+    total = np.bincount(labels.astype(int), minlength=2)
+    model = _new_model(_count_texts(rows, labels), total)
+    if not total.all():
         model.weights[:] = 0
         return model
-    grown = {id(a): np.full_like(a, 1e-2) for a in (*model.tables, *model.filters.values(), *model.shifts.values(), model.weights)}
-
-    def step(array: np.ndarray, at, gradient: np.ndarray) -> None:
-        grown[id(array)][at] += gradient**2
-        array[at] -= rate * gradient / np.sqrt(grown[id(array)][at])
-
-    order, random, grown_bias = np.arange(len(rows)), np.random.default_rng(5), 1e-2
-    share = {0: 0.5 / (labels == 0).mean(), 1: 0.5 / (labels == 1).mean()}
-    for _ in range(epochs):
-        random.shuffle(order)
-        for i in order:
-            r = rows[i]
-            if not len(r):
-                continue
-            embedded, left = _embed(model, r), np.arange(len(r), 0, -1)
-            best, pooled = {}, []
-            for w in WIDTHS:
-                out = _responses(model, embedded, left, w)
-                best[w] = out.argmax(axis=1)
-                pooled.append(np.maximum(out[np.arange(FILTERS), best[w]], 0))
-            p = np.concatenate(pooled)
-            error = float((_sigmoid(p @ model.weights + model.bias) - labels[i]) * share[int(labels[i])])
-            back = error * model.weights * (p > 0)
-            step(model.weights, slice(None), error * p)
-            grown_bias += error**2
-            model.bias -= rate * error / grown_bias**0.5
-            for j, w in enumerate(WIDTHS):
-                g = back[j * FILTERS : (j + 1) * FILTERS]
-                step(model.shifts[w], slice(None), g)
-                for k in range(w):
-                    place = best[w] + k
-                    inside = np.flatnonzero((place < len(r)) & (g != 0))
-                    if len(inside):
-                        place, gk = place[inside], g[inside]
-                        to_words = gk[:, None] * model.filters[w][k][:, inside].T
-                        change = np.zeros_like(model.filters[w][k])
-                        change[:, inside] = embedded[:, place] * gk
-                        step(model.filters[w], k, change)
-                        for side, part in ((0, to_words[:, :DIMENSIONS]), (1, to_words[:, DIMENSIONS:])):
-                            at, group = np.unique(r[place, side], return_inverse=True)
-                            summed = np.zeros((len(at), DIMENSIONS), np.float32)
-                            np.add.at(summed, group, part)
-                            step(model.tables[side], at, summed)
-    _calibrate(model, sample)
+    grown = _no_gradients(model)
+    for epoch in range(epochs):
+        _learn(model, grown, rows, labels, total, epoch, rate)
+    scores = np.concatenate([score_texts(model, c) for c in sample["text"].chunks])
+    found = pa.table({"lang": sample["lang"], "label": sample["label"], "step": (scores * THRESHOLD_STEPS).astype(int)})
+    _calibrate(model, found.group_by(["lang", "step"]).aggregate([("label", "count"), ("label", "sum")]).rename_columns(["lang", "step", "texts", "toxic"]))
     return model
 
 
-def _calibrate(model: ToxicityModel, sample: pa.Table, precision: float = 0.95, least: int = 20) -> None:
-    """Per language, the lowest threshold at which ``precision`` of the flagged training texts are toxic."""
-    scores = np.concatenate([score_texts(model, c) for c in sample["text"].chunks] or [np.zeros(0)])
-    labels, langs = sample["label"].to_numpy(), np.array([x or "" for x in sample["lang"].to_pylist()])
+def _calibrate(model: ToxicityModel, found: pa.Table, precision: float = 0.95) -> None:
+    """Per language, the lowest threshold at which ``precision`` of the flagged training texts are toxic.
+
+    ``found`` has the number of texts, and of toxic ones, by language and step of the score.
+    """
+    langs = np.array([x or "" for x in found["lang"].to_pylist()])
     for lang in np.unique(langs):
-        s, y = scores[langs == lang], labels[langs == lang]
-        if (y == 1).sum() < least:
-            continue
-        order = np.argsort(-s, kind="stable")
-        good = np.flatnonzero(np.cumsum(y[order]) >= precision * np.arange(1, len(y) + 1))
-        if len(good):
-            model.thresholds[str(lang)] = float(np.clip(s[order][good[-1]], 0.3, 0.95))
+        here = found.filter(pa.array(langs == lang)).sort_by([("step", "descending")])
+        toxic, texts = np.cumsum(here["toxic"].to_numpy()), np.cumsum(here["texts"].to_numpy())
+        good = np.flatnonzero(toxic >= precision * texts)
+        if toxic[-1] >= LEAST_TOXIC and len(good):
+            model.thresholds[str(lang)] = float(np.clip(here["step"][int(good[-1])].as_py() / THRESHOLD_STEPS, 0.3, 0.95))
 
 
 def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
@@ -183,9 +229,78 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return out
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 50_000) -> ToxicityModel:
-    """Train on at most ``max_rows`` labelled documents outside the held-out third."""
-    return train(training_sample(documents, labels, "toxic", max_rows, max_chars))
+def _partition(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Word rows and labels of a partition's texts."""
+    rows, labels = [], [np.zeros(0, int)]
+    for b in batches:
+        rows += _text_rows(b.column("text"))
+        labels.append(b.column("label").to_numpy())
+    return rows, np.concatenate(labels)
+
+
+def _counted(texts: DataFrame) -> np.ndarray:
+    """``_count_texts`` over all partitions."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _count_texts(*_partition(batches)).ravel()
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at].astype(np.int64))], names=["at", "n"])
+
+    summed = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2, 2, 1 << HASH_BITS))
+    counts.ravel()[summed["at"].to_numpy()] = summed["n"].to_numpy()
+    return counts
+
+
+def _averaged_pass(texts: DataFrame, model: ToxicityModel, grown: list[np.ndarray], total: np.ndarray, seed: int, rate: float) -> None:
+    """One pass over all texts: every partition trains its own copy, and what copies changed is averaged over them."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, labels = _partition(batches)
+        mine, sums = copy.deepcopy((model, grown))
+        _learn(mine, sums, rows, labels, total, seed, rate)
+        learned = [*_arrays(mine), np.array([mine.bias])]
+        for i, (now, squares, before) in enumerate(zip(learned, sums, grown, strict=True)):
+            at = np.flatnonzero(squares.ravel() != before.ravel())
+            parts = [np.rint(a.ravel()[at].astype(float) * AVERAGED_PARTS).astype(np.int64) for a in (now, squares)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), i)), pa.array(at), *map(pa.array, parts)], names=["i", "at", "value", "squares"])
+
+    whole = [(F.sum(F.col(c).cast("decimal(20,0)")).cast("double") / F.count("*") / AVERAGED_PARTS).alias(c) for c in ("value", "squares")]
+    mean = texts.mapInArrow(learn, "i long, at long, value long, squares long").groupBy("i", "at").agg(*whole).toArrow()
+    which, at, values, squares = (mean[c].to_numpy() for c in ("i", "at", "value", "squares"))
+    bias = np.array([model.bias])
+    for i, (array, sums) in enumerate(zip([*_arrays(model), bias], grown, strict=True)):
+        here = which == i
+        array.ravel()[at[here]], sums.ravel()[at[here]] = values[here], squares[here]
+    model.bias = float(bias[0])
+
+
+def fit(documents: DataFrame, labels: DataFrame, epochs: int = 5, rate: float = 0.1) -> ToxicityModel:
+    """Train and calibrate on every labelled document outside the held-out third.
+
+    Without both labels every text scores 0.5 and none is called toxic.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    texts = training_texts(documents, labels, "toxic").checkpoint()
+    sizes = {r.label: r.n for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    total = np.array([sizes.get(0, 0), sizes.get(1, 0)])
+    model = _new_model(_counted(texts), total)
+    if not total.all():
+        model.weights[:] = 0
+        return model
+    grown = _no_gradients(model)
+    for epoch in range(epochs):
+        _averaged_pass(texts, model, grown, total, epoch, rate)
+    found = (
+        with_toxicity(texts, model, "score", "flag")
+        .groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.floor(F.col("score") * THRESHOLD_STEPS).alias("step"))
+        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        # Languages with few toxic texts keep the default, so only the others' counts are needed.
+        .withColumn("enough", F.sum("toxic").over(Window.partitionBy("lang")) >= LEAST_TOXIC)
+        .filter("enough")
+    )
+    _calibrate(model, found.toArrow())
+    return model
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "toxicity", flag: str = "toxic_in_lang") -> DataFrame:

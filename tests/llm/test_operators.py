@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm import mixing, neighbours, packing, pages, quality, roles, syncmers, toxicity
 from claimlake.llm.cuckoo import CuckooFilter
+from claimlake.llm.labelled import training_texts
 from claimlake.llm.lines import LineIndex
 from claimlake.llm.near_copies import near_copy_groups, without_near_copies
 
@@ -195,6 +197,22 @@ def test_classifiers_learn_a_marker_word(spark, module):
     assert len(module.score_texts(model, pa.array([None, "", "x" * 10**5]))) == 3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words; the rare one is only in a text longer than most, among more labelled texts than one task learns from.
+    docs = [(i, " ".join(prose(i, 8) + ["marker"] * (i % 2)), "s") for i in range(6000)]
+    docs += [(i, "a1 b2 " * 9_000 + "rareword", "s") for i in range(6000, 6060)]
+    labels = spark.createDataFrame([(i, int(i >= 6000 or i % 2)) for i, _, _ in docs], "doc_id long, toxic int")
+    documents = spark.createDataFrame(docs, DOCS)
+    texts = training_texts(documents, labels, "toxic", share_rows=1000)
+    learned = sum(zlib.crc32(str(i).encode()) % 3 != 1 for i, _, _ in docs)
+    assert texts.count() == learned > 4000
+    assert texts.rdd.getNumPartitions() == -(-learned // 1000)
+    model = toxicity.fit(documents, labels)
+    clean, marked, rare = toxicity.score_texts(model, pa.array(["a1 b2 c3", "a1 marker c3", "a1 rareword c3"]))
+    assert clean < 0.5 < min(marked, rare)
+    assert model.thresholds[""] <= 0.95  # no language is known: all texts set one threshold
+
+
 def test_fingerprints(spark):
     words = prose(7, 300)
     rows = [(3, " ".join(words), "s"), (2, " ".join(words[:150] + prose(8, 150)), "s"), (1, "a", "s"), (0, None, "s")]
