@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.cleansing import trim_spaces
 from claimlake.operators.graph import connected_components
 from claimlake.plans.claims import report_claims_from_raw
+from claimlake.sources.catalog import ensure_checkpoint_dir
 from claimlake.sources.raw import read_raw
 
 
@@ -51,13 +52,23 @@ def member_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ similar providers
 def provider_member_sets(claims: DataFrame, min_members: int = 5) -> DataFrame:
     """Distinct (ProviderID, MemberID) of providers with at least ``min_members`` members."""
+    ensure_checkpoint_dir(claims.sparkSession)
     pm = claims.filter(F.col("ProviderID").isNotNull() & F.col("MemberID").isNotNull()).select(
         "ProviderID", "MemberID"
-    ).distinct()
+    ).distinct().checkpoint()
     big = pm.groupBy("ProviderID").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_members)
     return pm.join(big, "ProviderID").select("ProviderID", "MemberID", "n")
 
 
+def band_buckets(pm: DataFrame, bands: int, rows: int) -> DataFrame:
+    """ProviderID, band and bucket: a hash of the band's ``rows`` MinHash values; one pass over the members."""
+    least = [F.min(F.xxhash64("MemberID", F.lit(h))).alias(f"h{h}") for h in range(bands * rows)]
+    buckets = [
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"h{b * rows + r}" for r in range(rows)]).alias("bucket")) for b in range(bands)
+    ]
+    return pm.groupBy("ProviderID").agg(*least).select("ProviderID", F.inline(F.array(*buckets)))
+
+
 def similar_pairs(
     claims: DataFrame,
     threshold: float = 0.5,
@@ -73,16 +84,10 @@ def similar_pairs(
     become candidates. With 40 bands of 3 rows a pair of similarity 0.6 is
     a candidate with probability above 0.9999. Candidates are then confirmed
     with their exact overlap, so ``est_jaccard`` is the true similarity.
+    The member sets are checkpointed, as signatures and overlaps both read them.
     """
-    pm = provider_member_sets(claims, min_members)
-    k = bands * rows
-    hashed = pm.select(
-        "ProviderID", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("h"), "MemberID"
-    ).select("ProviderID", "h", F.xxhash64("MemberID", F.col("h")).alias("v"))
-    sig = hashed.groupBy("ProviderID", "h").agg(F.min("v").alias("v"))
-    band_keys = sig.groupBy("ProviderID", F.floor(F.col("h") / rows).alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "v")))).alias("bucket")
-    )
+    pm = provider_member_sets(claims, min_members).checkpoint()
+    band_keys = band_buckets(pm, bands, rows)
     a = band_keys.select(F.col("ProviderID").alias("provider_a"), "band", "bucket")
     b = band_keys.select(F.col("ProviderID").alias("provider_b"), "band", "bucket")
     candidates = (
