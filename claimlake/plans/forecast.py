@@ -64,7 +64,9 @@ def high_cost_forecast(claims: DataFrame, members: DataFrame, cutoff: dt.date |
     """MemberID, label (costly in the year from ``cutoff`` on) and risk_score, the chance of it seen from before."""
     spark = claims.sparkSession
     ensure_checkpoint_dir(spark)
-    members = members.filter(F.col("MemberID").isNotNull())
+    # Features and labels of both years read the same few columns, so these are computed once.
+    claims = claims.select("MemberID", "ProviderID", "ClaimDate", "Amount").checkpoint()
+    members = members.filter(F.col("MemberID").isNotNull()).select("MemberID", "DateOfBirth", "EnrollDate").checkpoint()
     end = F.lit(str(cutoff)).cast("date")
     start = F.add_months(end, -12)
     known = member_features(claims, members, start).join(costly_members(claims, members, start), "MemberID").checkpoint()

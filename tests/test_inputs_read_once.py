@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.plans import networks
+from claimlake.plans import forecast, networks
 
 N = 400
 
@@ -38,3 +38,12 @@ def test_similar_pairs_compute_claims_once_without_a_row_per_hash(counted_claims
     pairs = networks.similar_pairs(claims, threshold=0.9)
     assert {(r.provider_a, r.provider_b) for r in pairs.collect()} == {(f"P0{a}", f"P0{b}") for a in range(7) for b in range(a + 1, 7)}
     assert seen.value == N
+
+
+def test_forecast_computes_claims_once(spark, counted_claims):
+    claims, seen = counted_claims
+    members = spark.range(40).select(
+        F.format_string("M%03d", "id").alias("MemberID"), F.lit("1980-01-01").alias("DateOfBirth"), F.lit("2020-01-01").cast("date").alias("EnrollDate")
+    )
+    assert forecast.high_cost_forecast(claims, members).count() == 40
+    assert seen.value == N
