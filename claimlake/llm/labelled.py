@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS, HELD_OUT_FOLD = 3, 1
+#: Up to so many labels (some 50 MB) go to every task instead of being joined by a shuffle of all texts.
+SENT_LABELS = 1_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -33,12 +35,14 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, share_ro
     their id. Documents without a label or labelled both ways are left out.
     """
     sure = _sure_labels(labels, label)
-    shares = max(-(-sure.count() // share_rows), 1)
+    labelled = sure.count()
+    shares = max(-(-labelled // share_rows), 1)
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     rows = (
         documents.filter(~held_out(F.col("doc_id")) & F.col("text").isNotNull())
         .select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), lang.cast("string").alias("_lang"))
-        .join(sure, "_id")
+        # Sent to the texts if they are few, so that texts without a label stay where they are.
+        .join(F.broadcast(sure) if labelled <= SENT_LABELS else sure, "_id")
         .repartition(shares, "_order")
         .sortWithinPartitions("_order", "_id", F.xxhash64("_text"))
     )

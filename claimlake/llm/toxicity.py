@@ -255,9 +255,12 @@ def _counted(texts: DataFrame) -> np.ndarray:
 def _averaged_pass(texts: DataFrame, model: ToxicityModel, grown: list[np.ndarray], total: np.ndarray, seed: int, rate: float) -> None:
     """One pass over all texts: every partition trains its own copy, and what copies changed is averaged over them."""
 
+    sent = texts.sparkSession.sparkContext.broadcast((model, grown))
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = _partition(batches)
-        mine, sums = copy.deepcopy((model, grown))
+        start, grown = sent.value
+        mine, sums = copy.deepcopy((start, grown))
         _learn(mine, sums, rows, labels, total, seed, rate)
         learned = [*_arrays(mine), np.array([mine.bias])]
         for i, (now, squares, before) in enumerate(zip(learned, sums, grown, strict=True)):
@@ -267,6 +270,7 @@ def _averaged_pass(texts: DataFrame, model: ToxicityModel, grown: list[np.ndarra
 
     whole = [(F.sum(F.col(c).cast("decimal(20,0)")).cast("double") / F.count("*") / AVERAGED_PARTS).alias(c) for c in ("value", "squares")]
     mean = texts.mapInArrow(learn, "i long, at long, value long, squares long").groupBy("i", "at").agg(*whole).toArrow()
+    sent.destroy()  # else every pass leaves a copy of the model on the disks
     which, at, values, squares = (mean[c].to_numpy() for c in ("i", "at", "value", "squares"))
     bias = np.array([model.bias])
     for i, (array, sums) in enumerate(zip([*_arrays(model), bias], grown, strict=True)):
