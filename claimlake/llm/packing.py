@@ -58,6 +58,10 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, end_id: int, window:
                     [b.column(0).take(pa.array(row)), *map(pa.array, rest)],
                     names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
+            del b
+            pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks, so what one has learned would lie in memory beside all later work.
+        words.clear()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 

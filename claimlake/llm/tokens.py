@@ -6,6 +6,7 @@ word-level BPE does; then a text's ids are its words' ids in a row.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,6 +85,8 @@ def encoder(definition: str) -> WordEncoder:
     """This worker's encoder for a tokenizer definition (the text of its JSON file)."""
     key = hash(definition)
     if key not in _encoders:
+        # A task has one core; each thread of the tokenizer's own would keep memory of its own as well.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders.clear()
         _encoders[key] = WordEncoder(definition)
     return _encoders[key]

@@ -10,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from claimlake.llm import mixing, neighbours, packing, pages, quality, roles, syncmers, toxicity
+from claimlake.llm import mixing, neighbours, packing, pages, quality, roles, syncmers, tokens, toxicity
 from claimlake.llm.cuckoo import CuckooFilter
 from claimlake.llm.labelled import training_texts
 from claimlake.llm.lines import LineIndex
@@ -112,6 +115,24 @@ def test_packing_keeps_every_piece_without_gaps(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long")).count() == 0
 
 
+def test_workers_keep_no_words_after_tokenising(spark):
+    vocabulary = {w: i for i, w in enumerate(["[UNK]", *(f"w{i}" for i in range(50))])}
+    tokenizer = Tokenizer(WordLevel(vocabulary, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    docs = spark.range(0, 64, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("w1"), F.concat(F.lit("w"), F.col("id") % 50)).alias("text"))
+    pieces = packing.tokenised_pieces(docs, tokenizer.to_str(), 99).toPandas()
+    assert len(pieces) == 64 and set(pieces["length"]) == {3}
+
+    def held(batches):
+        for _ in batches:
+            kept = list(tokens._encoders.values())
+            yield pa.RecordBatch.from_pydict({"encoders": [len(kept)], "words": [sum(len(e.known) for e in kept)]})
+
+    workers = spark.range(0, 64, 1, 64).mapInArrow(held, "encoders long, words long").toPandas()
+    assert workers["encoders"].max() == 1
+    assert workers["words"].max() == 0
+
+
 def test_mix_keeps_all_and_repeats_within_the_limit(spark):
     docs = spark.createDataFrame([(i, "w " * 10, "large" if i % 10 else "small") for i in range(400)] + [(None, None, None)], DOCS)
     plan = mixing.plan_mix(docs, mixing.Mix(max_repeats=2.0, block_tokens=500)).toPandas()
